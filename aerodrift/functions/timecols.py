@@ -34,8 +34,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def add_seconds(ts: Column, seconds: Column | int) -> Column:
     """ts plus a (possibly fractional) number of seconds, kept to microseconds."""
-    micros = (seconds if isinstance(seconds, Column) else F.lit(seconds)) * MICROS_PER_SECOND
-    return F.timestamp_add("MICROSECOND", F.round(micros).cast("long"), ts)
+    secs = (seconds if isinstance(seconds, Column) else F.lit(seconds)).cast("double")
+    return F.timestamp_add("MICROSECOND", F.round(secs * MICROS_PER_SECOND).cast("long"), ts)
 
 
 def add_days(ts: Column, days: Column | int) -> Column:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +51,11 @@ def build_sessions(timeline: DataFrame, gap_hours: float = 4.0, min_rows: int =
     """Sessionise a timeline of (asset_id, flight_id, row_idx, ts, value)."""
     width = chunk_width(gap_hours)
     gap_us = int(gap_hours * 3600 * MICROS_PER_SECOND)
-    s = add_chunk(timeline.select("asset_id", "flight_id", "row_idx", "ts", "value"), width)
+    # The chunked samples feed both the chunk table and the per-sample join;
+    # persisting them (memory, spilling to disk) reads and parses the
+    # extracts once.  Lost blocks are recomputed from lineage.
+    s = (add_chunk(timeline.select("asset_id", "flight_id", "row_idx", "ts", "value"), width)
+         .persist(StorageLevel.MEMORY_AND_DISK))
     chunks = chunk_summary(s)
     w = Window.partitionBy("asset_id").orderBy("chunk")
     prev_last = F.lag("last_ts").over(w)

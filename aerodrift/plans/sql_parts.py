@@ -107,3 +107,116 @@ def exceedance_select(blocks: str = "blocks", limits: str = "limits",
 {counts}
 FROM {blocks} b LEFT JOIN {limits} l USING (asset_id)
 GROUP BY b.asset_id, b.flight_id"""
+
+
+def sessions_cte(gap_hours: float = 4, min_rows: int = 10, tail_rows: int = 1) -> str:
+    """Sessions of `timeline` as CTEs `ses_samples` (per sample) and `sessions`."""
+    gap_us = int(gap_hours * 3600 * 1_000_000)
+    return f"""
+g_ AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > {gap_us}
+                 THEN 1 ELSE 0 END AS brk
+  FROM timeline WINDOW w AS (PARTITION BY asset_id ORDER BY ts, flight_id, row_idx)
+),
+r_ AS (
+  SELECT *, sum(brk) OVER (PARTITION BY asset_id ORDER BY ts, flight_id, row_idx
+                           ROWS UNBOUNDED PRECEDING) AS raw
+  FROM g_
+),
+sz_ AS (SELECT asset_id, raw, count(*) AS s_n FROM r_ GROUP BY asset_id, raw),
+kept_ AS (
+  SELECT asset_id, raw, s_n,
+         CAST(row_number() OVER (PARTITION BY asset_id ORDER BY raw) - 1 AS INT) AS session_id
+  FROM sz_ WHERE s_n >= {min_rows}
+),
+ses_samples AS (
+  SELECT r.asset_id, r.flight_id, r.row_idx, r.ts, r.value, k.session_id, k.s_n,
+         row_number() OVER (PARTITION BY r.asset_id, r.raw ORDER BY r.ts, r.flight_id, r.row_idx) - 1
+           AS pos,
+         avg(r.value) OVER (PARTITION BY r.asset_id, r.raw) AS mu
+  FROM r_ r JOIN kept_ k USING (asset_id, raw)
+),
+sessions AS (
+  SELECT asset_id, session_id, count(*) AS n, min(ts) AS start_ts, max(ts) AS end_ts,
+         max(CASE WHEN pos = s_n // 2 THEN ts END) AS mid_ts,
+         CAST(count(DISTINCT flight_id) AS INT) AS flights,
+         avg(value) AS mean, stddev_pop(value) AS std, max(value) AS max, min(value) AS min,
+         max(value) - min(value) AS amplitude,
+         date_diff('second', min(ts), max(ts)) / 3600.0 AS duration_h,
+         stddev_pop(value) FILTER (WHERE pos >= s_n - {tail_rows}) AS tail_std,
+         CASE WHEN count(*) <= 2 THEN 0.0 WHEN min(value) = max(value) THEN NULL
+              ELSE avg(pow(value - mu, 3)) / pow(avg(pow(value - mu, 2)), 1.5) END AS skewness
+  FROM ses_samples GROUP BY asset_id, session_id
+),
+features AS (
+  SELECT *, std / (coalesce(avg(std) OVER (PARTITION BY asset_id ORDER BY session_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1e-6) AS std_ratio
+  FROM sessions
+)"""
+
+
+HORIZONS_CTE = """
+hz_ AS (
+  SELECT s.asset_id, s.session_id, h.horizon, s.mid_ts + h.lo AS lo_ts, s.mid_ts + h.hi AS hi_ts
+  FROM sessions s,
+       (SELECT 'future' AS horizon, to_days(4) AS lo, to_days(7) AS hi
+        UNION ALL SELECT 'past', to_days(-3), to_days(0)) h
+),
+horizons AS (
+  SELECT h.asset_id, h.session_id, h.horizon, count(t.ts) AS n,
+         coalesce(stddev_pop(t.value), 0) AS std, min(t.ts) AS first_ts
+  FROM hz_ h LEFT JOIN timeline t
+    ON t.asset_id = h.asset_id AND t.ts BETWEEN h.lo_ts AND h.hi_ts
+  GROUP BY h.asset_id, h.session_id, h.horizon
+)"""
+
+
+def percentile_cte(p: float, name: str) -> str:
+    return f"""
+{name} AS (SELECT asset_id, quantile_cont(value, {p}) AS value, count(*) AS n
+           FROM timeline GROUP BY asset_id)"""
+
+
+ALERTS_CTE = """
+risk_ AS (
+  SELECT asset_id, session_id, mid_ts,
+         CASE WHEN max(std) OVER (PARTITION BY asset_id) > 0
+              THEN std / max(std) OVER (PARTITION BY asset_id) ELSE 0.0 END AS risk
+  FROM features
+),
+alerts AS (
+  SELECT *, avg(risk) OVER (PARTITION BY asset_id ORDER BY session_id
+                            ROWS BETWEEN 119 PRECEDING AND CURRENT ROW) AS smooth
+  FROM risk_
+),
+alerts2 AS (SELECT *, smooth > 0.45 AS alert FROM alerts)"""
+
+FUTURE_LABELS_CTE = """
+q80 AS (SELECT asset_id, quantile_cont(value, 0.8) AS q FROM timeline GROUP BY asset_id),
+flabels AS (
+  SELECT f.asset_id, f.session_id, f.mid_ts, h.std AS future_std,
+         CASE WHEN h.std > f.std AND h.std > q.q THEN 1 ELSE 0 END AS label,
+         CASE WHEN h.std > f.std AND h.std > q.q THEN h.first_ts END AS fault_ts
+  FROM features f JOIN horizons h ON h.asset_id = f.asset_id AND h.session_id = f.session_id
+                                   AND h.horizon = 'future'
+  LEFT JOIN q80 q ON q.asset_id = f.asset_id
+)"""
+
+TWO_SIDED_LABELS_CTE = """
+q75 AS (SELECT asset_id, quantile_cont(value, 0.75) AS q FROM timeline GROUP BY asset_id),
+tlabels AS (
+  SELECT f.asset_id, f.session_id, f.mid_ts,
+         CASE WHEN bool_or(h.std > 1.2 * f.std AND h.std > q.q) THEN 1 ELSE 0 END AS label
+  FROM features f JOIN horizons h ON h.asset_id = f.asset_id AND h.session_id = f.session_id
+  LEFT JOIN q75 q ON q.asset_id = f.asset_id
+  GROUP BY f.asset_id, f.session_id, f.mid_ts
+)"""
+
+CLEAN_FAULTS_CTE = """
+faults AS (
+  SELECT arg_min(fault_id, (reported_at, fault_id)) AS fault_id, upper(trim(registration)) AS asset_id,
+         fault_ts, min(reported_at) AS reported_at,
+         arg_min(ata_chapter, (reported_at, fault_id)) AS ata_chapter, description,
+         CAST(count(*) AS INT) AS report_count
+  FROM fault_log GROUP BY upper(trim(registration)), fault_ts, description
+)"""

@@ -27,16 +27,19 @@ def normalise_asset(col):
 def parsed_extract_samples(extracts: DataFrame) -> DataFrame:
     """Extract rows with repaired timestamps; copies count once.
 
-    Returns asset_id, flight_id, row_idx, ts, value and the extract's other
-    columns.  Rows whose time does not parse are dropped; midnight wraps are
+    Returns asset_id, flight_id, row_idx, ts, value and stamp.  Rows whose time does not parse are dropped; midnight wraps are
     counted over the parsed rows of the flight in row order, a wrap being a
     fall of the clock by more than 12 hours.
     """
+    # Copies are whole-row repeats, so a hash distinct over the used columns
+    # removes them; partitioning by flight first lets the distinct and the
+    # per-flight window below share a single exchange.
     rows = (extracts
-            .withColumn("asset_id", normalise_asset(F.col("folder")))
-            .withColumn("flight_id", F.col("file_name"))
-            .withColumn("row_idx", F.col("row_no"))
-            .dropDuplicates(["asset_id", "flight_id", "row_idx"]))
+            .select(normalise_asset(F.col("folder")).alias("asset_id"),
+                    F.col("file_name").alias("flight_id"), F.col("row_no").alias("row_idx"),
+                    "file_name", "stamp", "ias_diff")
+            .repartition("asset_id", "flight_id")
+            .distinct())
     rows = (rows
             .withColumn("_day", parse_yyyymmdd(F.col("file_name")))
             .withColumn("_tod", time_of_day_seconds(last_token(F.col("stamp"))))
