@@ -176,7 +176,8 @@ def baseline_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 IN_CONTROL_BLOCKS_SQL = f"""WITH {TIMELINE_CTE}, {blocks_cte()}, {limits_cte()}
 SELECT b.asset_id, b.flight_id, b.block_id, b.skewness AS value
 FROM blocks b JOIN limits l USING (asset_id)
-WHERE b.skewness BETWEEN l.lcl_3 AND l.ucl_3"""
+WHERE b.skewness BETWEEN l.lcl_3 - 1e-12 * (abs(l.center) + 3 * l.sigma)
+                     AND l.ucl_3 + 1e-12 * (abs(l.center) + 3 * l.sigma)"""
 
 
 def in_control_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,9 +99,11 @@ def limits_cte(source: str = "blocks", indicator: str = "skewness", name: str =
 
 def exceedance_select(blocks: str = "blocks", limits: str = "limits",
                       indicator: str = "skewness") -> str:
+    tol = "1e-12 * (abs(l.center) + {k} * l.sigma)"
     counts = ",\n".join(
-        f"       CAST(count(*) FILTER (WHERE b.{indicator} >= l.center + {k} * l.sigma)"
-        f" + count(*) FILTER (WHERE b.{indicator} <= l.center - {k} * l.sigma) AS INT) AS count_{k}"
+        f"       CAST(count(*) FILTER (WHERE b.{indicator} >= l.center + {k} * l.sigma - {tol.format(k=k)})"
+        f" + count(*) FILTER (WHERE b.{indicator} <= l.center - {k} * l.sigma + {tol.format(k=k)})"
+        f" AS INT) AS count_{k}"
         for k in (1, 2, 3))
     return f"""SELECT b.asset_id, b.flight_id, CAST(count(*) AS INT) AS blocks,
 {counts}
@@ -220,3 +222,147 @@ faults AS (
          CAST(count(*) AS INT) AS report_count
   FROM fault_log GROUP BY upper(trim(registration)), fault_ts, description
 )"""
+
+
+def _recorder_channels():
+    from aerodrift.functions.channels import CHANNELS
+    return CHANNELS
+
+
+# Raw deliveries -> quarantine (CTE `quarantine`), catalog (`catalog`) and
+# typed samples (`samples`).  Header and sample lines are ASCII, so plain
+# UTF-8 decoding suffices for these statements.
+RECORDER_CTE_HEAD = r"""
+lines_ AS (SELECT DISTINCT file_id, line_no, line FROM recorder_lines),
+txt_ AS (SELECT file_id, line_no, regexp_replace(TRY(decode(line)), '\r$', '') AS text
+         FROM lines_ WHERE line_no >= 8),
+f_ AS (
+  SELECT *, upper(trim(folder)) AS asset_id,
+         coalesce(regexp_matches(file_name, '^[^_]*_[^_]*_[^_]*_[^_]*_[0-9]{8}_[0-9]{6}\.csv$')
+           AND try_strptime(regexp_extract(file_name, '_([0-9]{8}_[0-9]{6})\.csv$', 1),
+                            '%Y%m%d_%H%M%S') IS NOT NULL, false) AS good
+  FROM recorder_files
+),
+rk_ AS (
+  SELECT *, CASE WHEN good THEN sum(CAST(good AS INT)) OVER (PARTITION BY asset_id, file_name
+              ORDER BY landed_at, file_id ROWS UNBOUNDED PRECEDING) END AS rk
+  FROM f_
+),
+hdr_ AS (SELECT file_id, list_transform(string_split(text, ','), lambda x: trim(x)) AS names
+         FROM txt_ WHERE line_no = 8),
+has_s_ AS (SELECT DISTINCT file_id FROM lines_ WHERE line_no >= 10),
+quarantine AS (
+  SELECT r.file_id, r.folder, r.file_name, r.asset_id, r.landed_at,
+         CASE WHEN NOT r.good THEN 'bad_name' WHEN r.rk > 1 THEN 'duplicate'
+              WHEN h.file_id IS NULL THEN 'no_header'
+              WHEN NOT (list_contains(h.names, 'DMU INTERNAL FLIGHT PHASE')
+                        AND list_contains(h.names, 'COMPUTED AIRSPEED CAPT')
+                        AND list_contains(h.names, 'COMPUTED AIRSPEED F/O')) THEN 'missing_channel'
+              WHEN s.file_id IS NULL THEN 'no_samples' END AS reason
+  FROM rk_ r LEFT JOIN hdr_ h USING (file_id) LEFT JOIN has_s_ s USING (file_id)
+),
+catalog AS (
+  SELECT q.file_id, q.asset_id, regexp_replace(q.file_name, '\.csv$', '') AS flight_id,
+         string_split(q.file_name, '_')[1] AS registration,
+         string_split(q.file_name, '_')[2] AS aircraft_type,
+         string_split(q.file_name, '_')[3] AS flight_no,
+         TRY_CAST(string_split(q.file_name, '_')[4] AS INT) AS recorder_id,
+         try_strptime(regexp_extract(q.file_name, '_([0-9]{8}_[0-9]{6})\.csv$', 1),
+                      '%Y%m%d_%H%M%S') AS takeoff_ts,
+         q.landed_at
+  FROM quarantine q WHERE q.reason IS NULL
+),
+catalog2 AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY asset_id ORDER BY takeoff_ts, flight_id) AS INT)
+            AS flight_seq
+  FROM catalog
+)"""
+
+
+def recorder_samples_cte() -> str:
+    ch = _recorder_channels()
+    pos = ",\n         ".join(f"list_position(h.names, '{hdr}') AS p_{col}" for hdr, col in ch.items())
+    cells = ",\n         ".join(
+        f"CASE WHEN trim(c.cells[p_{col}]) IN ('', 'NA', 'NaN') THEN NULL ELSE trim(c.cells[p_{col}]) END AS {col}"
+        for col in ch.values())
+    fill = ",\n         ".join(
+        f"last_value({col} IGNORE NULLS) OVER w AS {col}" for col in list(ch.values()) + ["tcell"])
+    nums = ",\n         ".join(
+        f"CASE WHEN isnan(TRY_CAST({col} AS DOUBLE)) THEN NULL ELSE TRY_CAST({col} AS DOUBLE) END AS {col}"
+        for col in ch.values() if col != "phase")
+    return f"""
+pos_ AS (
+  SELECT h.file_id, {pos}
+  FROM hdr_ h
+),
+cells_ AS (
+  SELECT t.file_id, t.line_no - 10 AS row_idx, string_split(t.text, ',') AS cells
+  FROM txt_ t WHERE t.line_no >= 10
+),
+picked_ AS (
+  SELECT c.file_id, c.row_idx,
+         CASE WHEN trim(c.cells[1]) IN ('', 'NA', 'NaN') THEN NULL ELSE trim(c.cells[1]) END AS tcell,
+         {cells}
+  FROM cells_ c JOIN pos_ p USING (file_id) JOIN catalog2 k USING (file_id)
+),
+filled_ AS (
+  SELECT file_id, row_idx,
+         {fill}
+  FROM picked_ WINDOW w AS (PARTITION BY file_id ORDER BY row_idx ROWS UNBOUNDED PRECEDING)
+),
+typed_ AS (
+  SELECT file_id, row_idx,
+         CASE WHEN regexp_matches(tcell, '^[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+               AND TRY_CAST(substr(tcell, 1, 2) AS INT) < 24 AND TRY_CAST(substr(tcell, 4, 2) AS INT) < 60
+               AND TRY_CAST(substr(tcell, 7, 2) AS INT) < 60
+              THEN TRY_CAST(substr(tcell, 1, 2) AS INT) * 3600 + TRY_CAST(substr(tcell, 4, 2) AS INT) * 60
+                   + TRY_CAST(substr(tcell, 7, 2) AS INT) END AS tod,
+         CAST(trunc(CASE WHEN isnan(TRY_CAST(phase AS DOUBLE)) THEN NULL
+                         ELSE TRY_CAST(phase AS DOUBLE) END) AS INT) AS phase,
+         {nums}
+  FROM filled_
+),
+wr_ AS (
+  SELECT *, CASE WHEN last_value(tod IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY row_idx
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - tod > 43200 THEN 1 ELSE 0 END AS wrap
+  FROM typed_
+),
+samples AS (
+  SELECT w.file_id, k.asset_id, k.flight_id, CAST(w.row_idx AS INT) AS row_idx,
+         CAST(CAST(k.takeoff_ts AS DATE) AS TIMESTAMP)
+           + to_days(CAST(sum(w.wrap) OVER (PARTITION BY w.file_id ORDER BY w.row_idx
+                                            ROWS UNBOUNDED PRECEDING) AS INT))
+           + to_seconds(w.tod) AS ts,
+         w.phase, {", ".join("w." + c for c in ch.values() if c != "phase")}
+  FROM wr_ w JOIN catalog2 k USING (file_id)
+)"""
+
+
+def runs_cte(source: str = "samples", phase: int = 6, name: str = "runs") -> str:
+    """Runs of `phase` in `source` as CTEs `<name>_rows` (in-phase rows) and `<name>`."""
+    return f"""
+{name}_m AS (
+  SELECT *, coalesce(phase = {phase}, false) AS inside,
+         lead(ts) OVER w AS next_ts, lead(row_idx) OVER w IS NOT NULL AS has_next,
+         CASE WHEN coalesce(phase = {phase}, false) AND NOT coalesce(lag(phase = {phase}) OVER w, false)
+              THEN 1 ELSE 0 END AS st
+  FROM {source} WINDOW w AS (PARTITION BY file_id ORDER BY row_idx)
+),
+{name}_rows AS (
+  SELECT *, CAST(sum(st) OVER (PARTITION BY file_id ORDER BY row_idx ROWS UNBOUNDED PRECEDING) AS INT)
+            AS run_no
+  FROM {name}_m
+),
+{name}_a AS (
+  SELECT file_id, run_no, min(row_idx) AS first_row, max(row_idx) AS last_row,
+         arg_min(ts, row_idx) AS start_ts,
+         arg_max(CASE WHEN has_next THEN next_ts ELSE ts END, row_idx) AS end_ts,
+         count(*) AS rows
+  FROM {name}_rows WHERE inside GROUP BY file_id, run_no
+),
+{name} AS (
+  SELECT *, date_diff('second', start_ts, end_ts) AS seconds,
+         row_number() OVER (PARTITION BY file_id ORDER BY date_diff('second', start_ts, end_ts)
+                            DESC NULLS LAST, run_no) = 1 AS is_longest
+  FROM {name}_a
+)"""

@@ -35,7 +35,7 @@ def _norm(v):
         return [_norm(x) for x in v.tolist()]
     if isinstance(v, list):
         return [_norm(x) for x in v]
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime().replace(tzinfo=None)
