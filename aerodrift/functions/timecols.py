@@ -48,19 +48,24 @@ def chunk_of(ts: Column, width_seconds: int) -> Column:
 
 
 def time_of_day_seconds(text: Column) -> Column:
-    """Seconds after midnight of an exact `HH:MM:SS` string, else NULL."""
+    """Seconds after midnight of an exact `HH:MM:SS` string, else NULL.
+
+    The shape check uses plain string functions (two colons at fixed places,
+    digits everywhere else), which is much cheaper than a regular expression.
+    """
     s = F.trim(text)
-    ok = s.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    shape = ((F.length(s) == 8) & (F.translate(s, "0123456789", "") == "::")
+             & (F.substring(s, 3, 1) == ":") & (F.substring(s, 6, 1) == ":"))
     hh = F.substring(s, 1, 2).cast("int")
     mm = F.substring(s, 4, 2).cast("int")
     ss = F.substring(s, 7, 2).cast("int")
-    valid = ok & (hh < 24) & (mm < 60) & (ss < 60)
-    return F.when(valid, hh * 3600 + mm * 60 + ss)
+    return F.when(shape, F.when((hh < 24) & (mm < 60) & (ss < 60), hh * 3600 + mm * 60 + ss))
 
 
 def last_token(text: Column) -> Column:
     """Last whitespace-separated token of a string ('' when there is none)."""
-    return F.regexp_extract(text, r"(\S+)\s*$", 1)
+    spaced = F.translate(text, "\t\n\r\f", "    ")
+    return F.substring_index(F.trim(spaced), " ", -1)
 
 
 def date_at_seconds(day: Column, seconds: Column) -> Column:

@@ -27,7 +27,28 @@ def time_series_folds(sessions: DataFrame, splits: int = 5) -> DataFrame:
             .select("asset_id", F.col("fold").cast("int").alias("fold"), "session_id", "role"))
 
 
-def standardize(features: DataFrame, folds: DataFrame, names: list[str]) -> DataFrame:
+def fleet_time_series_folds(sessions: DataFrame, splits: int = 5) -> DataFrame:
+    """Expanding folds over the whole fleet's sessions in time order.
+
+    Used when no aircraft has enough sessions for folds of its own, which
+    only happens for a small fleet; the ordering then runs over few rows.
+    """
+    w = Window.orderBy("mid_ts", "asset_id", "session_id")
+    s = (sessions.select("asset_id", "session_id", "mid_ts")
+         .withColumn("_pos", F.row_number().over(w) - 1)
+         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
+         .where(F.col("_n") >= splits + 1))
+    t = F.floor(F.col("_n") / (splits + 1))
+    s = s.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
+    start = F.col("_n") - (splits - F.col("fold")) * t
+    role = (F.when(F.col("_pos") < start, F.lit("train"))
+            .when(F.col("_pos") < start + t, F.lit("test")))
+    return (s.withColumn("role", role).where(F.col("role").isNotNull())
+            .select("asset_id", F.col("fold").cast("int").alias("fold"), "session_id", "role"))
+
+
+def standardize(features: DataFrame, folds: DataFrame, names: list[str],
+                by_asset: bool = True) -> DataFrame:
     """z_f = (f - mean) / std with the fold's train-row mean and population std.
 
     A zero std divides by 1; a NULL result becomes 0.  Statistics are per
@@ -35,13 +56,43 @@ def standardize(features: DataFrame, folds: DataFrame, names: list[str]) -> Data
     """
     j = folds.join(features.select("asset_id", "session_id", *names), ["asset_id", "session_id"])
     train = j.where(F.col("role") == "train")
-    stats = train.groupBy("asset_id", "fold").agg(
+    group = ["asset_id", "fold"] if by_asset else ["fold"]
+    stats = train.groupBy(*group).agg(
         *[F.avg(c).alias(f"_m_{c}") for c in names],
         *[F.stddev_pop(c).alias(f"_s_{c}") for c in names])
-    out = j.join(stats, ["asset_id", "fold"], "left")
+    out = j.join(stats, group, "left")
     zs = []
     for c in names:
         sd = F.col(f"_s_{c}")
         z = (F.col(c) - F.col(f"_m_{c}")) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)
         zs.append(F.coalesce(z, F.lit(0.0)).alias(f"z_{c}"))
     return out.select("asset_id", "fold", "session_id", "role", *zs)
+
+
+def fold_scaler(features: DataFrame, folds: DataFrame, names: list[str], fold: int,
+                by_asset: bool = True) -> DataFrame:
+    """Mean and population std of one fold's training rows, per asset or fleet-wide."""
+    train = (folds.where((F.col("fold") == fold) & (F.col("role") == "train"))
+             .join(features.select("asset_id", "session_id", *names), ["asset_id", "session_id"]))
+    if not by_asset:
+        train = train.withColumn("asset_id", F.lit(None).cast("string"))
+    return train.groupBy("asset_id").agg(*[F.avg(c).alias(f"_m_{c}") for c in names],
+                                         *[F.stddev_pop(c).alias(f"_s_{c}") for c in names])
+
+
+def apply_scaler(features: DataFrame, scaler: DataFrame, names: list[str]) -> DataFrame:
+    """Scale every session with its asset's statistics.
+
+    Assets the fold did not cover use the mean of the covered assets'
+    statistics.  The scaler has one row per asset, a fleet-bounded broadcast.
+    """
+    # The fallback is a handful of model parameters, read once as literals.
+    fleet = scaler.agg(*[F.avg(f"_m_{c}").alias(f"_fm_{c}") for c in names],
+                       *[F.avg(f"_s_{c}").alias(f"_fs_{c}") for c in names]).first()
+    out = features.join(F.broadcast(scaler), "asset_id", "left")
+    for c in names:
+        m = F.coalesce(F.col(f"_m_{c}"), F.lit(fleet[f"_fm_{c}"]))
+        sd = F.coalesce(F.col(f"_s_{c}"), F.lit(fleet[f"_fs_{c}"]))
+        z = (F.col(c) - m) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)
+        out = out.withColumn(f"z_{c}", F.coalesce(z, F.lit(0.0)))
+    return out.select(*features.columns, *[f"z_{c}" for c in names])

@@ -83,9 +83,13 @@ def time_domain_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return blk.time_domain_indicators(timeline_of(spark, data_dir))
 
 
-FLIGHT_BLOCK_HISTORY_SQL_TEMPLATE = f"""WITH {TIMELINE_CTE}, {blocks_cte()}
+FLIGHT_BLOCK_HISTORY_SQL = f"""WITH {TIMELINE_CTE}, {blocks_cte()},
+top_ AS (SELECT upper(trim(folder)) AS a, count(*) AS c FROM cruise_extracts
+         GROUP BY 1 ORDER BY c DESC, a LIMIT 1),
+fl_ AS (SELECT max(file_name) AS f FROM cruise_extracts
+        WHERE upper(trim(folder)) = (SELECT a FROM top_))
 SELECT asset_id, flight_id, block_id, n, mean, std_dev, skewness, kurtosis FROM blocks
-WHERE asset_id = upper(trim('{{asset_id}}')) AND flight_id = '{{flight_id}}'"""
+WHERE asset_id = (SELECT a FROM top_) AND flight_id = (SELECT f FROM fl_)"""
 
 
 def flight_block_history_of(blocks: DataFrame, asset_id: str, flight_id: str) -> DataFrame:
