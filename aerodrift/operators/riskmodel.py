@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from aerodrift.operators.metrics import classification_metrics
 
 
+ROWS_PER_PARTITION = 200_000
+
+
 @dataclass
 class RiskModelSpec:
     hidden: tuple[int, int] = (64, 32)
@@ -47,7 +50,12 @@ def fit_network(train: DataFrame, validation: DataFrame, features: list[str], la
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     layers = [len(features), *spec.hidden, 2]
     data = weighted(train, label, spec.positive_weight).withColumn(label, F.col(label).cast("double"))
-    data = assembler.transform(data).select("features", label).persist()
+    data = assembler.transform(data).select("features", label)
+    # Each L-BFGS iteration is one Spark job over these partitions: size them
+    # by rows, so small session tables do not pay per-task overhead and large
+    # ones still spread over the cluster.
+    rows = data.count()
+    data = data.repartition(max(1, -(-rows // ROWS_PER_PARTITION))).persist()
     best, best_round, best_recall, weights, stale = None, 0, -1.0, None, 0
     for rnd in range(1, spec.rounds + 1):
         mlp = MultilayerPerceptronClassifier(labelCol=label, featuresCol="features", layers=layers,
@@ -77,18 +85,20 @@ def train_folds(scaled: DataFrame, labels: DataFrame, features: list[str], spec:
     z_ features; labels are joined on (asset_id, session_id).
     """
     data = scaled.join(labels.select("asset_id", "session_id", "label"),
-                       ["asset_id", "session_id"]).persist()
+                       ["asset_id", "session_id"])
+    data = data.repartition(max(1, -(-data.count() // ROWS_PER_PARTITION))).persist()
     zcols = [f"z_{c}" for c in features]
     rows, models = [], {}
     for fold in range(folds):
         part = data.where(F.col("fold") == fold)
         train = part.where(F.col("role") == "train")
         test = part.where(F.col("role") == "test")
-        if train.limit(1).count() == 0 or test.limit(1).count() == 0:
+        sizes = {r["role"]: r["n"] for r in part.groupBy("role").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if not sizes.get("train") or not sizes.get("test"):
             continue
         model, rnd, _ = fit_network(train, test, zcols, "label", spec)
         m = classification_metrics(positive_probability(model, test), "label").first().asDict()
-        m.update(fold=fold, rounds=rnd, train_rows=train.count(), test_rows=test.count())
+        m.update(fold=fold, rounds=rnd, train_rows=sizes["train"], test_rows=sizes["test"])
         rows.append(m)
         models[fold] = model
     data.unpersist()

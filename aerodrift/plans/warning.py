@@ -112,8 +112,8 @@ class WarningRun:
         return al.rolling_alert(self.risk())
 
     def gaussian_windows(self) -> DataFrame:
-        return fc.gaussian_fault_window(al.first_alert(self.alerts()),
-                                        fc.lead_time_stats(self.job.future_labels()))
+        future = self.labels if self.preset.labels == "future" else self.job.future_labels()
+        return fc.gaussian_fault_window(al.first_alert(self.alerts()), fc.lead_time_stats(future))
 
     def feature_importance(self, repeats: int = 10, seed: int = 42) -> DataFrame:
         """Permutation importance of each feature on the best fold's test rows."""

@@ -42,13 +42,17 @@ def parsed_extract_samples(extracts: DataFrame) -> DataFrame:
             .distinct())
     rows = (rows
             .withColumn("_day", parse_yyyymmdd(F.col("file_name")))
-            .withColumn("_tod", time_of_day_seconds(last_token(F.col("stamp"))))
-            .where(F.col("_tod").isNotNull()))
+            .withColumn("_tod", time_of_day_seconds(last_token(F.col("stamp")))))
+    # Unparsed rows stay until after the window (a wrap compares with the
+    # last parsed time before the row) and are dropped above it, so the
+    # filter reads the computed column instead of re-parsing the stamp.
     flight = Window.partitionBy("asset_id", "flight_id").orderBy("row_idx")
-    wrap = (F.lag("_tod").over(flight) - F.col("_tod") > HALF_DAY_SECONDS).cast("int")
+    prev = F.last("_tod", ignorenulls=True).over(flight.rowsBetween(Window.unboundedPreceding, -1))
+    wrap = (prev - F.col("_tod") > HALF_DAY_SECONDS).cast("int")
     rows = rows.withColumn("_wrap", F.coalesce(wrap, F.lit(0)))
     rows = rows.withColumn("_wraps", F.sum("_wrap").over(
         flight.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    rows = rows.where(F.col("_tod").isNotNull())
     ts = date_at_seconds(F.date_add("_day", F.col("_wraps").cast("int")), F.col("_tod"))
     return (rows.withColumn("ts", ts)
             .withColumn("value", F.col("ias_diff"))
