@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +38,7 @@ from aerodrift.operators import riskmodel as rm
 from aerodrift.operators import shape
 from aerodrift.operators.sessions import kept_samples
 from aerodrift.plans.sessions import SessionJob
+from aerodrift.session import materialize
 
 
 @dataclass
@@ -68,15 +68,15 @@ class WarningRun:
             base = feat.extended_features(self.job.index)
         else:
             base = basic
-        self.features = base.persist(StorageLevel.MEMORY_AND_DISK)
-        self.labels = self._labels(basic).persist(StorageLevel.MEMORY_AND_DISK)
+        self.features = materialize(base)
+        self.labels = materialize(self._labels(basic))
         folds = fo.time_series_folds(self.features)
         # Aircraft with fewer than six sessions have no folds of their own;
         # when none has enough, the folds run over the fleet's sessions.
         self.by_asset = folds.limit(1).count() > 0
         if not self.by_asset:
             folds = fo.fleet_time_series_folds(self.features)
-        self.folds = folds.persist(StorageLevel.MEMORY_AND_DISK)
+        self.folds = materialize(folds)
         names = self.preset.features
         self.scaled = fo.standardize(self.features, self.folds, names, self.by_asset)
         self.metrics, self.models = rm.train_folds(self.scaled, self.labels, names, self.preset.spec)

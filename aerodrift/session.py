@@ -48,3 +48,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def materialize(df):
+    """Cut a reused table's lineage.
+
+    With a checkpoint folder configured (shared storage on a cluster), the
+    table is written there by a reliable checkpoint, so a lost executor does
+    not replay the whole plan.  Without one it is persisted in memory,
+    spilling to disk.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
