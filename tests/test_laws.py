@@ -31,3 +31,19 @@ def test_channel_ranking_laws(spark, sf001):
     assert sorted(r["rank_mda"] for r in rows) == list(range(1, 16))
     top = min(rows, key=lambda r: r["rank_mdi"])
     assert all(top["mdi"] >= r["mdi"] for r in rows)
+
+
+def test_risk_model_flow(spark, sf001):
+    from aerodrift.plans import warning as wn
+    run = wn.WarningRun(spark, sf001, "G")
+    metrics = run.metrics.collect()
+    assert metrics, "at least one fold trains"
+    best = run.best
+    assert best["recall"] == max(m["recall"] for m in metrics)
+    assert best["fold"] == min(m["fold"] for m in metrics if m["recall"] == best["recall"])
+    risk = run.risk().collect()
+    assert risk and all(0.0 <= r["risk"] <= 1.0 for r in risk)
+    sessions = run.features.count()
+    assert len(risk) == sessions
+    windows = run.gaussian_windows().collect()
+    assert all((w["first_alert"] is None) == (w["probability"] == 0.0) for w in windows)
