@@ -20,6 +20,7 @@ from aerodrift.operators import labels as lab
 from aerodrift.operators.horizon import horizon_stats as build_horizons
 from aerodrift.operators.sessions import SessionIndex, build_sessions, session_summary
 from aerodrift.plans.flights import timeline_of
+from aerodrift.session import materialize
 from aerodrift.plans.sql_parts import (ALERTS_CTE, CLEAN_FAULTS_CTE, FUTURE_LABELS_CTE, HORIZONS_CTE,
                                        TIMELINE_CTE, TWO_SIDED_LABELS_CTE, percentile_cte,
                                        sessions_cte)
@@ -37,23 +38,30 @@ class SessionJob:
         self.spark, self.data_dir = spark, data_dir
         self.timeline = timeline_of(spark, data_dir)
         self.index: SessionIndex = build_sessions(self.timeline, gap_hours, min_rows)
+        self._basic: dict[int, DataFrame] = {}
+        self._horizons: DataFrame | None = None
 
     def basic(self, tail_rows: int = 1) -> DataFrame:
-        return feat.basic_features(self.index, tail_rows)
+        """Basic features, built once per job (one row per session, so cheap to keep)."""
+        if tail_rows not in self._basic:
+            self._basic[tail_rows] = materialize(feat.basic_features(self.index, tail_rows))
+        return self._basic[tail_rows]
 
     def horizons(self, sessions: DataFrame | None = None) -> DataFrame:
-        return build_horizons(self.index, sessions if sessions is not None else self.basic())
+        if sessions is not None:
+            return build_horizons(self.index, sessions)
+        if self._horizons is None:
+            self._horizons = materialize(build_horizons(self.index, self.basic()))
+        return self._horizons
 
     def percentile(self, p: float) -> DataFrame:
         return lab.asset_percentile(self.timeline, p)
 
     def future_labels(self) -> DataFrame:
-        f = self.basic()
-        return lab.label_future_volatility(f, self.horizons(f), self.percentile(0.8))
+        return lab.label_future_volatility(self.basic(), self.horizons(), self.percentile(0.8))
 
     def two_sided_labels(self) -> DataFrame:
-        f = self.basic()
-        return lab.label_two_sided(f, self.horizons(f), self.percentile(0.75))
+        return lab.label_two_sided(self.basic(), self.horizons(), self.percentile(0.75))
 
     def alerts(self) -> DataFrame:
         return al.rolling_alert(al.stand_in_risk(self.basic()))
