@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerodrift.operators.ordering import global_positions
+from aerodrift.session import lookup_side
+
 
 def time_series_folds(sessions: DataFrame, splits: int = 5) -> DataFrame:
     """Assign each asset's sessions (positions by session_id) to expanding folds.
@@ -30,14 +33,13 @@ def time_series_folds(sessions: DataFrame, splits: int = 5) -> DataFrame:
 def fleet_time_series_folds(sessions: DataFrame, splits: int = 5) -> DataFrame:
     """Expanding folds over the whole fleet's sessions in time order.
 
-    Used when no aircraft has enough sessions for folds of its own, which
-    only happens for a small fleet; the ordering then runs over few rows.
+    Used when no aircraft has enough sessions for folds of its own.  The
+    fleet-wide position comes from global_positions, so no task holds the
+    whole session table.
     """
-    w = Window.orderBy("mid_ts", "asset_id", "session_id")
-    s = (sessions.select("asset_id", "session_id", "mid_ts")
-         .withColumn("_pos", F.row_number().over(w) - 1)
-         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
-         .where(F.col("_n") >= splits + 1))
+    s = global_positions(sessions.select("asset_id", "session_id", "mid_ts"),
+                         ["mid_ts", "asset_id", "session_id"])
+    s = s.where(F.col("_n") >= splits + 1)
     t = F.floor(F.col("_n") / (splits + 1))
     s = s.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
     start = F.col("_n") - (splits - F.col("fold")) * t
@@ -84,12 +86,12 @@ def apply_scaler(features: DataFrame, scaler: DataFrame, names: list[str]) -> Da
     """Scale every session with its asset's statistics.
 
     Assets the fold did not cover use the mean of the covered assets'
-    statistics.  The scaler has one row per asset, a fleet-bounded broadcast.
+    statistics.  The scaler has one row per asset; see lookup_side.
     """
     # The fallback is a handful of model parameters, read once as literals.
     fleet = scaler.agg(*[F.avg(f"_m_{c}").alias(f"_fm_{c}") for c in names],
                        *[F.avg(f"_s_{c}").alias(f"_fs_{c}") for c in names]).first()
-    out = features.join(F.broadcast(scaler), "asset_id", "left")
+    out = features.join(lookup_side(scaler), "asset_id", "left")
     for c in names:
         m = F.coalesce(F.col(f"_m_{c}"), F.lit(fleet[f"_fm_{c}"]))
         sd = F.coalesce(F.col(f"_s_{c}"), F.lit(fleet[f"_fs_{c}"]))

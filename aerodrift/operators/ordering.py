@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerodrift.functions.timecols import chunk_of
+from aerodrift.session import materialize
 
 DEFAULT_CHUNK_SECONDS = 3600
 ORDER_COLS = ("ts", "flight_id", "row_idx")
@@ -56,3 +57,25 @@ def with_asset_ordinal(samples: DataFrame, width_seconds: int = DEFAULT_CHUNK_SE
     return (s.join(offsets.select("asset_id", "chunk", "offset"), ["asset_id", "chunk"])
             .withColumn("ord", (F.col("offset") + F.col("_rn")).cast("long"))
             .drop("_rn", "offset"))
+
+
+def global_positions(df: DataFrame, order: list[str], slices: int = 64) -> DataFrame:
+    """Adds `_pos` (0-based position in `order`) and `_n` (row count) to every row.
+
+    Rows are range partitioned on the order into `slices` slices and the
+    slice id is stored with the table, so every later read agrees on it.
+    The whole-table windows then run over one row per slice, and rows are
+    numbered inside their own slice.  Equal order keys share a slice, so the
+    positions form one total order.
+    """
+    d = materialize(df.repartitionByRange(slices, *[F.col(c) for c in order])
+                    .withColumn("_slice", F.spark_partition_id()))
+    # One row per slice: the only table that is ordered as a whole.
+    counts = d.groupBy("_slice").agg(F.count(F.lit(1)).alias("_c"))
+    counts = (counts.withColumn("_before", F.coalesce(F.sum("_c").over(
+        Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("_n", F.sum("_c").over(Window.partitionBy())))
+    inner = Window.partitionBy("_slice").orderBy(*order)
+    return (d.join(F.broadcast(counts.select("_slice", "_before", "_n")), "_slice")
+            .withColumn("_pos", (F.col("_before") + F.row_number().over(inner) - 1).cast("long"))
+            .drop("_slice", "_before"))

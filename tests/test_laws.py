@@ -47,3 +47,24 @@ def test_risk_model_flow(spark, sf001):
     assert len(risk) == sessions
     windows = run.gaussian_windows().collect()
     assert all((w["first_alert"] is None) == (w["probability"] == 0.0) for w in windows)
+
+
+def test_global_positions_match_a_single_numbering(spark):
+    from aerodrift.operators.ordering import global_positions
+
+    # Small made-up rows: repeated keys, a NULL time and more slices than rows.
+    rows = [(i % 7, None if i == 3 else (i * 37) % 11, f"s{i % 5}") for i in range(60)]
+    rows += [(1, 4, "s1"), (1, 4, "s1")]
+    df = spark.createDataFrame(rows, "a int, t int, s string")
+    order = ["t", "a", "s"]
+    got = global_positions(df, order, slices=80).collect()
+    assert len(got) == len(rows)
+    assert {r["_n"] for r in got} == {len(rows)}
+    assert sorted(r["_pos"] for r in got) == list(range(len(rows)))
+    by_pos = sorted(got, key=lambda r: r["_pos"])
+    keys = [tuple(r[c] for c in order) for r in by_pos]
+
+    def sort_key(k):
+        return tuple((v is not None, v) for v in k)
+
+    assert keys == sorted(keys, key=sort_key)
