@@ -9,6 +9,7 @@ best validation recall is kept until `patience` rounds pass without gain.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -88,19 +89,25 @@ def train_folds(scaled: DataFrame, labels: DataFrame, features: list[str], spec:
                        ["asset_id", "session_id"])
     data = data.repartition(max(1, -(-data.count() // ROWS_PER_PARTITION))).persist()
     zcols = [f"z_{c}" for c in features]
-    rows, models = [], {}
-    for fold in range(folds):
+
+    def fit_fold(fold: int):
         part = data.where(F.col("fold") == fold)
         train = part.where(F.col("role") == "train")
         test = part.where(F.col("role") == "test")
         sizes = {r["role"]: r["n"] for r in part.groupBy("role").agg(F.count(F.lit(1)).alias("n")).collect()}
         if not sizes.get("train") or not sizes.get("test"):
-            continue
+            return None
         model, rnd, _ = fit_network(train, test, zcols, "label", spec)
         m = classification_metrics(positive_probability(model, test), "label").first().asDict()
         m.update(fold=fold, rounds=rnd, train_rows=sizes["train"], test_rows=sizes["test"])
-        rows.append(m)
-        models[fold] = model
+        return fold, m, model
+
+    # Folds are independent and each L-BFGS iteration is a short Spark job,
+    # so the folds are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, folds)) as pool:
+        fitted = [r for r in pool.map(fit_fold, range(folds)) if r is not None]
+    rows = [m for _, m, _ in fitted]
+    models = {fold: model for fold, _, model in fitted}
     data.unpersist()
     schema = ("fold int, train_rows long, test_rows long, rounds int, n long, accuracy double, "
               "precision double, recall double, f1 double, log_loss double")

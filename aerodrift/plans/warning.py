@@ -104,8 +104,9 @@ class WarningRun:
 
     def risk(self) -> DataFrame:
         if self._risk is None:
-            self._risk = self.scored().select("asset_id", "session_id", "mid_ts",
-                                              F.col("p").alias("risk"))
+            # One row per session, read by every report: scored once.
+            self._risk = materialize(self.scored().select("asset_id", "session_id", "mid_ts",
+                                                          F.col("p").alias("risk")))
         return self._risk
 
     def alerts(self) -> DataFrame:
@@ -159,7 +160,7 @@ def _daily_array(daily: DataFrame) -> DataFrame:
 def early_warning_g(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset G: first alert, Gaussian window and daily probabilities per aircraft."""
     run = WarningRun(spark, data_dir, "G")
-    windows = run.gaussian_windows()
+    windows = materialize(run.gaussian_windows())
     daily = _daily_array(fc.daily_failure_probability(windows))
     return (windows.drop("lo", "hi").join(daily, "asset_id", "left")
             .withColumn("preset", F.lit("G")).withColumn("fold", F.lit(int(run.best["fold"]))))
