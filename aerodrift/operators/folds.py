@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerodrift.operators.ordering import global_positions
-from aerodrift.session import lookup_side
 
 
 def time_series_folds(sessions: DataFrame, splits: int = 5) -> DataFrame:
@@ -86,12 +85,12 @@ def apply_scaler(features: DataFrame, scaler: DataFrame, names: list[str]) -> Da
     """Scale every session with its asset's statistics.
 
     Assets the fold did not cover use the mean of the covered assets'
-    statistics.  The scaler has one row per asset; see lookup_side.
+    statistics.  The scaler has one row per asset.
     """
     # The fallback is a handful of model parameters, read once as literals.
     fleet = scaler.agg(*[F.avg(f"_m_{c}").alias(f"_fm_{c}") for c in names],
                        *[F.avg(f"_s_{c}").alias(f"_fs_{c}") for c in names]).first()
-    out = features.join(lookup_side(scaler), "asset_id", "left")
+    out = features.join(scaler, "asset_id", "left")
     for c in names:
         m = F.coalesce(F.col(f"_m_{c}"), F.lit(fleet[f"_fm_{c}"]))
         sd = F.coalesce(F.col(f"_s_{c}"), F.lit(fleet[f"_fs_{c}"]))

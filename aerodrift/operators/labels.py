@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerodrift.session import lookup_side
 
 from aerodrift.functions.timecols import SECONDS_PER_DAY, add_seconds
 
@@ -41,7 +40,7 @@ def label_future_volatility(features: DataFrame, horizons: DataFrame,
     fut = horizons.where(F.col("horizon") == "future").select(
         *KEYS, F.col("std").alias("future_std"), F.col("first_ts").alias("_first"))
     j = (features.select(*KEYS, "mid_ts", "std").join(fut, KEYS, "left")
-         .join(lookup_side(percentile.select("asset_id", F.col("value").alias("_q"))),
+         .join(percentile.select("asset_id", F.col("value").alias("_q")),
                "asset_id", "left"))
     hit = (F.col("future_std") > F.col("std")) & (F.col("future_std") > F.col("_q"))
     label = F.when(hit, 1).otherwise(0)
@@ -54,7 +53,7 @@ def label_two_sided(features: DataFrame, horizons: DataFrame, percentile: DataFr
     """1 when the future or the past horizon's std beats factor * std and the percentile."""
     j = (horizons.select(*KEYS, "std").withColumnRenamed("std", "h_std")
          .join(features.select(*KEYS, "mid_ts", "std"), KEYS)
-         .join(lookup_side(percentile.select("asset_id", F.col("value").alias("_q"))),
+         .join(percentile.select("asset_id", F.col("value").alias("_q")),
                "asset_id", "left"))
     hit = (F.col("h_std") > factor * F.col("std")) & (F.col("h_std") > F.col("_q"))
     agg = j.groupBy(*KEYS, "mid_ts").agg(F.bool_or(F.coalesce(hit, F.lit(False))).alias("_hit"))

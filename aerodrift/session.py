@@ -15,6 +15,11 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lookup tables (limits, percentiles, scalers: one row per aircraft or
+    # flight) are joined without hints.  AQE measures each one after its
+    # aggregation and broadcasts it only under this size; a larger one keeps
+    # the shuffle join.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
 
 
@@ -67,23 +72,3 @@ def materialize(df):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
-
-# Budget for a broadcast side, estimated as rows x columns x 16 bytes.
-BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
-
-
-def lookup_side(small, budget_bytes: int = BROADCAST_BUDGET_BYTES):
-    """The small side of a lookup join, hinted for broadcast only when it fits.
-
-    Per-aircraft and per-flight tables (limits, percentiles, scalers) are
-    tiny next to the sample tables they annotate, but their size grows with
-    the fleet, so it is checked: the table is materialized, counted, and
-    broadcast when its estimated size is within the budget.  A larger table
-    is returned without a hint and the join shuffles both sides.
-    """
-    from pyspark.sql import functions as F
-
-    kept = materialize(small)
-    if kept.count() * len(kept.columns) * 16 <= budget_bytes:
-        return F.broadcast(kept)
-    return kept
