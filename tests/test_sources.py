@@ -102,3 +102,52 @@ def test_training_set_keys_and_null_count(spark):
     r = labelled_training_set(spark.createDataFrame(rows, schema)).collect()
     assert len(r) == 1 and r[0]["asset_id"] == "Q-1" and r[0]["flight_id"] == "20240101_000000.csv"
     assert r[0]["feature_nulls"] == 2
+
+
+def test_csv_and_parquet_tables_round_trip(spark):
+    import tempfile
+
+    from aerodrift.sources.tables import read_csv_table, write_table
+
+    # Small made-up rows: a NULL number, text with a comma and a quote, and a repeated row.
+    rows = [(1, "a", 1.5), (2, None, None), (3, 'x, "y"', -0.25), (3, 'x, "y"', -0.25)]
+    schema = "k int, name string, v double"
+    df = spark.createDataFrame(rows, schema)
+    root = tempfile.mkdtemp(prefix="tables-")
+    write_table(df, f"{root}/t_csv", fmt="csv")
+    write_table(df, f"{root}/t_parquet")
+    back = read_csv_table(spark, f"{root}/t_csv", schema=schema)
+    assert sorted(map(str, (tuple(r)[:3] for r in back.collect()))) == sorted(map(str, rows))
+    assert back.where("source_file IS NULL").count() == 0
+    assert sorted(map(str, spark.read.parquet(f"{root}/t_parquet").collect())) == \
+        sorted(map(str, df.collect()))
+    picked = read_csv_table(spark, f"{root}/t_csv", schema=schema, columns=" v, k")
+    assert picked.columns == ["v", "k", "source_file"]
+
+
+def test_csv_cells_that_do_not_parse_become_null(spark):
+    import tempfile
+
+    from aerodrift.sources.tables import read_csv_table
+
+    root = tempfile.mkdtemp(prefix="csv-junk-")
+    with open(f"{root}/f.csv", "w") as fh:
+        fh.write("k,v\n1,2.5\n2,junk\n")
+    got = {r["k"]: r["v"] for r in read_csv_table(spark, root, schema="k int, v double").collect()}
+    assert got == {1: 2.5, 2: None}
+
+
+def test_spc_tables_written_and_read_back_equal_the_job(spark, sf0001):
+    import tempfile
+
+    from compare import assert_same
+
+    from aerodrift.plans import recorder as rc
+
+    out = tempfile.mkdtemp(prefix="spc-out-")
+    stored = rc.run_spc_exceedances(spark, sf0001, out)
+    job = rc.RecorderJob(spark, sf0001)
+    blocks, counts = rc.spc_exceedances_of(job)
+    assert_same(stored, counts.toPandas(), ["asset_id", "flight_id"])
+    back = spark.read.parquet(f"{out}/block_indicators")
+    assert_same(back.select(*blocks.columns), blocks.toPandas(), ["asset_id", "flight_id", "block_id"])
