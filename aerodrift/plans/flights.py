@@ -16,6 +16,7 @@ from aerodrift.operators import blocks as blk
 from aerodrift.operators import shape, spc, spectral
 from aerodrift.plans.sql_parts import (TIMELINE_CTE, blocks_cte, exceedance_select,
                                        indicator_select, limits_cte)
+from aerodrift.session import materialize
 from aerodrift.sources.extracts import asset_timeline as build_timeline
 from aerodrift.sources.extracts import normalise_asset
 from aerodrift.sources.tables import read_table
@@ -28,7 +29,13 @@ def timeline_of(spark: SparkSession, data_dir: str, with_ordinal: bool = False)
 
 
 def blocks_of(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
-    return blk.block_indicators(timeline_of(spark, data_dir), size)
+    """The block indicator table, stored once.
+
+    Limits, counts and chart series all read it next to the limits derived
+    from it; one row per 500 samples, it is cheap to keep and saves running
+    the timeline and the block aggregation twice.
+    """
+    return materialize(blk.block_indicators(timeline_of(spark, data_dir), size))
 
 
 # ---------------------------------------------------------------- timeline
