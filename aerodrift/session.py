@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: timestamps are naive (timestamp_ntz) and all
@@ -55,6 +58,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder name that every executor can reach.
+
+    It lies in the configured checkpoint folder.  Without one, a local session
+    uses the machine's temporary folder and a cluster its shared warehouse.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        local = spark.sparkContext.master.startswith("local[") or spark.sparkContext.master == "local"
+        base = tempfile.gettempdir() if local else spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+
+
 def materialize(df):
     """Cut a reused table's lineage.
 
