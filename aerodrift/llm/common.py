@@ -2,31 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerodrift.session import checkpoint_dir
+from aerodrift.session import scratch_folder
 
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder name that every executor can reach.
-
-    It lies in the configured checkpoint folder.  Without one, a local session
-    uses the machine's temporary folder and a cluster its shared warehouse.
-    """
-    base = checkpoint_dir(spark)
-    if not base:
-        local = spark.sparkContext.master.startswith("local[") or spark.sparkContext.master == "local"
-        base = tempfile.gettempdir() if local else spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}"
-
-
 def stored(df: DataFrame) -> DataFrame:
     """df written to the shared scratch folder and read back.
 

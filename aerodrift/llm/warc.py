@@ -23,7 +23,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerodrift.llm.common import scratch_folder, stored
+from aerodrift.llm.common import stored
+from aerodrift.session import scratch_folder
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 #: Payloads below this size are stored each time.
