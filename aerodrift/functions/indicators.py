@@ -58,3 +58,8 @@ def finish_indicators(df: DataFrame) -> DataFrame:
            .withColumn("impulse_factor", F.try_divide(F.col("_max"), F.col("_mabs")))
            .withColumn("shape_factor", F.try_divide(F.col("rms"), F.col("_mabs"))))
     return out.drop("_max", "_min", "_ms", "_msr", "_mabs")
+
+
+def disagreement(capt: str, fo: str, fill: str = "zero") -> Column:
+    """Signed captain minus first-officer value; fill "zero" reads a missing second value as 0, "none" as none."""
+    return F.col(capt) - (F.coalesce(F.col(fo), F.lit(0.0)) if fill == "zero" else F.col(fo))
