@@ -32,7 +32,7 @@ def time_series_folds(sessions: DataFrame, splits: int = 5) -> DataFrame:
 def fleet_time_series_folds(sessions: DataFrame, splits: int = 5) -> DataFrame:
     """Expanding folds over the whole fleet's sessions in time order.
 
-    Used when no aircraft has enough sessions for folds of its own.  The
+    Every aircraft takes part, whatever its number of sessions.  The
     fleet-wide position comes from global_positions, so no task holds the
     whole session table.
     """
@@ -70,30 +70,17 @@ def standardize(features: DataFrame, folds: DataFrame, names: list[str],
     return out.select("asset_id", "fold", "session_id", "role", *zs)
 
 
-def fold_scaler(features: DataFrame, folds: DataFrame, names: list[str], fold: int,
-                by_asset: bool = True) -> DataFrame:
-    """Mean and population std of one fold's training rows, per asset or fleet-wide."""
+def fold_scaler(features: DataFrame, folds: DataFrame, names: list[str], fold: int) -> DataFrame:
+    """One row: mean and population std of each feature over the fold's training rows."""
     train = (folds.where((F.col("fold") == fold) & (F.col("role") == "train"))
              .join(features.select("asset_id", "session_id", *names), ["asset_id", "session_id"]))
-    if not by_asset:
-        train = train.withColumn("asset_id", F.lit(None).cast("string"))
-    return train.groupBy("asset_id").agg(*[F.avg(c).alias(f"_m_{c}") for c in names],
-                                         *[F.stddev_pop(c).alias(f"_s_{c}") for c in names])
+    return train.agg(*[F.avg(c).alias(f"_m_{c}") for c in names],
+                     *[F.stddev_pop(c).alias(f"_s_{c}") for c in names])
 
 
 def apply_scaler(features: DataFrame, scaler: DataFrame, names: list[str]) -> DataFrame:
-    """Scale every session with its asset's statistics.
-
-    Assets the fold did not cover use the mean of the covered assets'
-    statistics.  The scaler has one row per asset.
-    """
-    # The fallback is a handful of model parameters, read once as literals.
-    fleet = scaler.agg(*[F.avg(f"_m_{c}").alias(f"_fm_{c}") for c in names],
-                       *[F.avg(f"_s_{c}").alias(f"_fs_{c}") for c in names]).first()
-    out = features.join(scaler, "asset_id", "left")
-    for c in names:
-        m = F.coalesce(F.col(f"_m_{c}"), F.lit(fleet[f"_fm_{c}"]))
-        sd = F.coalesce(F.col(f"_s_{c}"), F.lit(fleet[f"_fs_{c}"]))
-        z = (F.col(c) - m) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)
-        out = out.withColumn(f"z_{c}", F.coalesce(z, F.lit(0.0)))
-    return out.select(*features.columns, *[f"z_{c}" for c in names])
+    """Add z_ features scaled with the scaler's one row; a zero std divides by 1, NULL becomes 0."""
+    p = scaler.first()
+    zs = [F.coalesce((F.col(c) - F.lit(p[f"_m_{c}"])) / F.lit(p[f"_s_{c}"] or 1.0), F.lit(0.0)).alias(f"z_{c}")
+          for c in names]
+    return features.select("*", *zs)

@@ -59,16 +59,16 @@ def with_asset_ordinal(samples: DataFrame, width_seconds: int = DEFAULT_CHUNK_SE
             .drop("_rn", "offset"))
 
 
-def global_positions(df: DataFrame, order: list[str], slices: int = 64) -> DataFrame:
+def global_positions(df: DataFrame, order: list[str]) -> DataFrame:
     """Adds `_pos` (0-based position in `order`) and `_n` (row count) to every row.
 
-    Rows are range partitioned on the order into `slices` slices and the
+    Rows are range partitioned on the order into slices and the
     slice id is stored with the table, so every later read agrees on it.
     The whole-table windows then run over one row per slice, and rows are
     numbered inside their own slice.  Equal order keys share a slice, so the
     positions form one total order.
     """
-    d = materialize(df.repartitionByRange(slices, *[F.col(c) for c in order])
+    d = materialize(df.repartitionByRange(*[F.col(c) for c in order])
                     .withColumn("_slice", F.spark_partition_id()))
     # One row per slice: the only table that is ordered as a whole.
     counts = d.groupBy("_slice").agg(F.count(F.lit(1)).alias("_c"))

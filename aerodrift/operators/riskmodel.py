@@ -30,8 +30,8 @@ class RiskModelSpec:
     hidden: tuple[int, int] = (64, 32)
     positive_weight: int = 10
     seed: int = 42
-    rounds: int = 3
-    patience: int = 1
+    rounds: int = 10
+    patience: int = 5
     iterations_per_round: int = 15
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerodrift.functions.timecols import micros_between
 from aerodrift.operators import alerts as al
 from aerodrift.operators import features as feat
 from aerodrift.operators import folds as fo
@@ -34,9 +35,11 @@ class SessionJob:
     """The shared inputs of one session job, built lazily from a data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, gap_hours: float = 4.0,
-                 min_rows: int = 10):
+                 min_rows: int = 10, until: str | None = None):
         self.spark, self.data_dir = spark, data_dir
         self.timeline = timeline_of(spark, data_dir)
+        if until is not None:
+            self.timeline = self.timeline.where(F.col("ts") < F.lit(until).cast("timestamp_ntz"))
         self.index: SessionIndex = build_sessions(self.timeline, gap_hours, min_rows)
         self._basic: dict[int, DataFrame] = {}
         self._horizons: DataFrame | None = None
@@ -362,6 +365,32 @@ SELECT asset_id, fold, session_id, CASE WHEN pos < st THEN 'train' ELSE 'test' E
 FROM f_ WHERE pos < st + t"""
 
 
+def warning_backtest(spark: SparkSession, data_dir: str, first_day: int = 6, last_day: int = 9) -> DataFrame:
+    """Per aircraft: faults announced by an alert first_day to last_day days before, missed faults, false alerts."""
+    job = SessionJob(spark, data_dir)
+    sessions = job.alerts()
+    alerts = sessions.where("alert").select("asset_id", "session_id", "mid_ts")
+    faults = job.faults().where("fault_ts is not null").select("asset_id", "fault_id", "fault_ts")
+    # Pairs meet on the few days an announcing alert can fall on, not on the aircraft alone.
+    day = faults.withColumn("day", F.explode(F.sequence(F.date_sub(F.to_date("fault_ts"), last_day),
+                                                        F.date_sub(F.to_date("fault_ts"), first_day))))
+    lead = micros_between(F.col("mid_ts"), F.col("fault_ts")) / (24 * 3600 * 1_000_000)
+    pairs = (alerts.withColumn("day", F.to_date("mid_ts")).join(day, ["asset_id", "day"])
+             .withColumn("lead", lead).where(F.col("lead").between(first_day, last_day)))
+    announced = (pairs.groupBy("asset_id", "fault_id").agg(F.max("lead").alias("lead"))
+                 .groupBy("asset_id").agg(F.count("*").alias("announced"), F.avg("lead").alias("mean_lead_days")))
+    useful = pairs.groupBy("asset_id").agg(F.count_distinct("session_id").alias("useful"))
+    table = (sessions.groupBy("asset_id").agg(F.count("*").alias("sessions"), F.count_if("alert").alias("alerts"))
+             .join(faults.groupBy("asset_id").agg(F.count("*").alias("faults")), "asset_id", "full")
+             .join(announced, "asset_id", "left").join(useful, "asset_id", "left"))
+    n = lambda c: F.coalesce(F.col(c), F.lit(0).cast("long"))
+    return table.select("asset_id", n("sessions").alias("sessions"), n("alerts").alias("alerts"),
+                        n("faults").alias("faults"), n("announced").alias("announced"),
+                        (n("faults") - n("announced")).alias("missed"),
+                        (n("alerts") - n("useful")).alias("false_alerts"), "mean_lead_days")
+
+
+
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five expanding time-ordered train/test folds of each aircraft's sessions."""
     return fo.time_series_folds(SessionJob(spark, data_dir).basic())

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ from aerodrift.operators import riskmodel as rm
 from aerodrift.operators import shape
 from aerodrift.operators.sessions import kept_samples
 from aerodrift.plans.sessions import SessionJob
-from aerodrift.session import materialize
+from aerodrift.session import materialize, scratch_folder
 
 
 @dataclass
@@ -60,9 +61,10 @@ PRESETS = {
 class WarningRun:
     """One preset's trained state: features, labels, folds, models and risk."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, preset: str = "G"):
+    def __init__(self, spark: SparkSession, data_dir: str, preset: str = "G", until: str | None = None):
+        """until: samples from this time on are left out."""
         self.preset = PRESETS[preset]
-        self.job = SessionJob(spark, data_dir)
+        self.job = SessionJob(spark, data_dir, until=until)
         basic = self.job.basic()
         if self.preset.features == feat.EXTENDED:
             base = feat.extended_features(self.job.index)
@@ -70,17 +72,12 @@ class WarningRun:
             base = basic
         self.features = materialize(base)
         self.labels = materialize(self._labels(basic))
-        folds = fo.time_series_folds(self.features)
-        # Aircraft with fewer than six sessions have no folds of their own;
-        # when none has enough, the folds run over the fleet's sessions.
-        self.by_asset = folds.limit(1).count() > 0
-        if not self.by_asset:
-            folds = fo.fleet_time_series_folds(self.features)
-        self.folds = materialize(folds)
+        # Folds run over the fleet's sessions in time order, so no aircraft drops out.
+        self.folds = materialize(fo.fleet_time_series_folds(self.features))
         names = self.preset.features
-        self.scaled = fo.standardize(self.features, self.folds, names, self.by_asset)
+        self.scaled = fo.standardize(self.features, self.folds, names, by_asset=False)
         self.metrics, self.models = rm.train_folds(self.scaled, self.labels, names, self.preset.spec)
-        self.best = rm.select_best_fold(self.metrics).first()
+        self.best = None if self.metrics.isEmpty() else rm.select_best_fold(self.metrics).first()
         self._risk = None
 
     def _labels(self, basic: DataFrame) -> DataFrame:
@@ -95,12 +92,21 @@ class WarningRun:
     def scored(self) -> DataFrame:
         """Every session scaled with the best fold's scaler and scored."""
         if self.best is None:
-            raise ValueError("no fold could be trained: too few sessions per aircraft")
+            raise ValueError("no fold could be trained: too few sessions")
         names = self.preset.features
-        fold = int(self.best["fold"])
-        scaler = fo.fold_scaler(self.features, self.folds, names, fold, self.by_asset)
-        scaled = fo.apply_scaler(self.features, scaler, names)
-        return rm.positive_probability(self.models[fold], scaled)
+        return rm.positive_probability(self.models[int(self.best["fold"])],
+                                       fo.apply_scaler(self.features, self.scaler(), names))
+
+    def scaler(self) -> DataFrame:
+        """The best fold's feature means and deviations."""
+        return fo.fold_scaler(self.features, self.folds, self.preset.features, int(self.best["fold"]))
+
+    def store(self, folder: str) -> None:
+        """Write the best fold's network and scaler, and all folds' metrics, to a shared folder."""
+        self.metrics.write.mode("overwrite").parquet(f"{folder}/fold_metrics")
+        if self.best is not None:
+            self.scaler().write.mode("overwrite").parquet(f"{folder}/scaler")
+            self.models[int(self.best["fold"])].write().overwrite().save(f"{folder}/network")
 
     def risk(self) -> DataFrame:
         if self._risk is None:
@@ -147,6 +153,28 @@ def score_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return WarningRun(spark, data_dir, "G").risk()
 
 
+def score_stored(folder: str, features: DataFrame, names: list[str]) -> DataFrame:
+    """Risk of every session of features from a stored model, without training.
+
+    A model whose training found too few sessions for a fold gives risk 0.
+    """
+    spark = features.sparkSession
+    if spark.read.parquet(f"{folder}/fold_metrics").isEmpty():
+        scored = features.withColumn("p", F.lit(0.0))
+    else:
+        scaled = fo.apply_scaler(features, spark.read.parquet(f"{folder}/scaler"), names)
+        scored = rm.positive_probability(PipelineModel.load(f"{folder}/network"), scaled)
+    return scored.select("asset_id", "session_id", "mid_ts", F.col("p").alias("risk"))
+
+
+def score_new_sessions(spark: SparkSession, data_dir: str, cutoff: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Train on everything before cutoff, store the model, then score and alert on later sessions from it."""
+    folder = scratch_folder(spark)
+    WarningRun(spark, data_dir, "G", until=cutoff).store(folder)
+    later = SessionJob(spark, data_dir).basic().where(F.col("mid_ts") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return al.rolling_alert(score_stored(folder, later, PRESETS["G"].features))
+
+
 def risk_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permutation importance of the thirteen extended features (preset Y2)."""
     return WarningRun(spark, data_dir, "Y2").feature_importance()

@@ -57,7 +57,7 @@ def test_global_positions_match_a_single_numbering(spark):
     rows += [(1, 4, "s1"), (1, 4, "s1")]
     df = spark.createDataFrame(rows, "a int, t int, s string")
     order = ["t", "a", "s"]
-    got = global_positions(df, order, slices=80).collect()
+    got = global_positions(df, order).collect()
     assert len(got) == len(rows)
     assert {r["_n"] for r in got} == {len(rows)}
     assert sorted(r["_pos"] for r in got) == list(range(len(rows)))
