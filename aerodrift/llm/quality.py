@@ -127,19 +127,20 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float =
     counts = judged.groupBy("lang", "source").agg(F.count("*").alias("n"))
     by_lang = counts.groupBy("lang").agg(F.sum("n").alias("n_lang"))
     same_lang, same_source = F.col("s.lang").eqNullSafe(F.col("c.lang")), F.col("s.source").eqNullSafe(F.col("c.source"))
-    strata = counts.alias("s").join(by_lang.alias("c"), same_lang).select(
+    # Tables with a row per stratum are stored: their size is then known, and small ones need no shuffle.
+    strata = stored(counts.alias("s").join(by_lang.alias("c"), same_lang).select(
         "s.lang", "s.source", F.when(F.col("n") >= least_rows, F.xxhash64("s.lang", "s.source", F.lit(2)))
-        .when(F.col("n_lang") >= least_rows, F.xxhash64("s.lang", F.lit(1))).otherwise(F.lit(0)).alias("stratum"))
+        .when(F.col("n_lang") >= least_rows, F.xxhash64("s.lang", F.lit(1))).otherwise(F.lit(0)).alias("stratum")))
     rows = judged.alias("s").join(strata.alias("c"), same_lang & same_source).select("s.*", "stratum")
 
     # Start from medians and scaled median deviations, then let each step keep the central rows.
     middle = rows.groupBy("stratum").agg(F.count("*").alias("_n"), *[F.percentile_approx(x, 0.5).alias(f"_m{i}") for i, x in enumerate(STATISTICS)])
-    middle = middle.where(F.col("_n") >= least_rows)
+    middle = stored(middle.where(F.col("_n") >= least_rows))
     start = sum((((F.col(x) - F.col(f"_m{i}")) / LEAST_SPREAD[i]) ** 2 for i, x in enumerate(STATISTICS)), F.lit(0.0))
     near = rows.join(middle, "stratum").select("stratum", *STATISTICS, start.alias("distance"))
     widen = CENTRAL / _chi2_below(_chi2_limit(CENTRAL, len(STATISTICS)), len(STATISTICS) + 2)
     for _ in range(steps):
-        cut = near.groupBy("stratum").agg(F.percentile_approx("distance", CENTRAL).alias("_cut"))
+        cut = stored(near.groupBy("stratum").agg(F.percentile_approx("distance", CENTRAL).alias("_cut")))
         estimates = stored(_estimates(near.join(cut, "stratum").where("distance <= _cut"), widen))
         near = _with_distance(near, estimates)
     verdicts = _with_distance(rows, estimates).withColumn("kept", F.coalesce(F.col("distance") <= farthest ** 2, F.lit(True)))
