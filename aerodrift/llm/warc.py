@@ -29,6 +29,8 @@ from aerodrift.session import scratch_folder
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 #: Payloads below this size are stored each time.
 LEAST_SHARED = 100
+#: Records that one task reads back.
+RECORDS_PER_TASK = 4_000
 EMPTY_ZIP64 = 0xFFFFFFFF
 
 
@@ -173,8 +175,11 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = False) -> D
                 yield pd.DataFrame(rows, columns=fields).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     kinds = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return (archives.select("path").repartition("path").mapInPandas(ranges, "path string, offset long, length long")
-            .repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    listed = stored(archives.select("path").repartition("path")
+                    .mapInPandas(ranges, "path string, offset long, length long"))
+    # Ranges are small and records are not, so the number of tasks follows the records.
+    tasks = 1 + listed.count() // RECORDS_PER_TASK
+    return (listed.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
             .mapInPandas(read, kinds + ", payload binary" * payloads))
 
 
