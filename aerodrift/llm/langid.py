@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerodrift.llm.common import stored
+
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 HASHES = 3
 
@@ -87,8 +89,9 @@ def fit_languages(labelled: DataFrame, gram: int = 4, texts_per_language: int =
                 h, n = np.unique(np.concatenate([np.unique(gram_hashes(t, gram)) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": h.view(np.int64), "n": n})
 
-    counts = (rows.where(chosen).distinct().mapInPandas(count, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    # Stored, so that the texts are read once and not once per language.
+    counts = stored(rows.where(chosen).distinct().mapInPandas(count, "lang string, gram long, n long")
+                    .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     for i, lang in enumerate(languages):
         top = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(grams_per_language)
         result.add(i, top.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
