@@ -32,3 +32,12 @@ def test_header_scan_pushes_line_filter(spark, sf0001):
 def test_timeline_scan_prunes_columns(spark, sf0001):
     plan = plan_of(fl.value_range(spark, sf0001))
     assert "written_at" not in plan and "ias_capt" not in plan
+
+
+def test_longest_cruise_is_found_without_a_join(spark):
+    """The samples are shuffled once, by flight."""
+    from aerodrift.operators.segment import longest_phase_run
+    samples = spark.range(100).selectExpr("id % 7 AS file_id", "CAST(id AS INT) AS row_idx", "6 AS phase",
+                                          "CAST(timestamp_seconds(id) AS timestamp_ntz) AS ts")
+    plan = plan_of(longest_phase_run(samples))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
