@@ -7,8 +7,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerodrift.operators import shape, spectral
+from aerodrift.functions.timecols import seconds_between
+from aerodrift.operators import spectral
 from aerodrift.operators.sessions import KEYS, SessionIndex, kept_samples, session_summary
+from aerodrift.session import materialize
 
 BASIC = ["mean", "std", "max", "min", "amplitude", "duration_h", "tail_std", "std_ratio",
          "skewness"]
@@ -47,17 +49,33 @@ def ewma_std(features: DataFrame, alpha: float = 0.3) -> DataFrame:
 
 
 def extended_features(index: SessionIndex) -> DataFrame:
-    """Thirteen time-domain and spectral features per kept session."""
-    base = session_summary(index).select(*KEYS, "mid_ts", "mean", "std", "max", "min",
-                                         "amplitude", "duration_h")
-    x = kept_samples(index).select(*KEYS, "pos", "value")
-    spread = shape.robust_spread(x, KEYS)
-    auto = shape.mean_autocorrelation(x, KEYS)
-    slope = shape.trend_slope(x, KEYS, pos_col="pos")
-    energy = shape.spectral_energy(x, KEYS)
-    peaks = shape.peak_count(x, KEYS, order_col="pos")
-    dom = spectral.dominant_frequency(x, KEYS, order_col="pos")
-    out = base
-    for part in (spread, auto, slope, dom, energy, peaks):
-        out = out.join(part, KEYS, "left")
-    return out.select(*KEYS, "mid_ts", *EXTENDED)
+    """Thirteen time-domain and spectral features per kept session.
+
+    The stored session samples are read three times: for moments and
+    quantiles, for what builds on these (deviations from the median, peaks
+    above the mean), and for the spectrum.  Definitions as in operators.shape.
+    """
+    s = materialize(kept_samples(index).select(*KEYS, "pos", "s_n", "ts", "value"))
+    x, n, total, squares = F.col("value"), F.count("value"), F.sum("value"), F.sum(F.col("value") * F.col("value"))
+    base = s.groupBy(*KEYS).agg(
+        F.max(F.when(F.col("pos") == F.floor(F.col("s_n") / 2), F.col("ts"))).alias("mid_ts"),
+        F.avg(x).alias("mean"), F.stddev_pop(x).alias("std"), F.max(x).alias("max"), F.min(x).alias("min"),
+        (F.max(x) - F.min(x)).alias("amplitude"),
+        (seconds_between(F.min("ts"), F.max("ts")) / 3600.0).alias("duration_h"),
+        F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"),
+        ((total * total + squares) / (2 * n)).alias("autocorr"),
+        F.regr_slope(x, F.col("pos").cast("double")).alias("slope"), (n * squares).alias("energy"))
+
+    w = Window.partitionBy(*KEYS).orderBy("pos")
+    # A run of equal values is a peak if it was entered by a rise and is left by a fall.
+    step = F.when(x != F.lag(x).over(w), x > F.lag(x).over(w))
+    steps = (s.join(base.select(*KEYS, F.col("mean").alias("_mean"), F.col("_q")[1].alias("_median")), KEYS)
+             .withColumns({"_step": step, "_falls": F.lead(x).over(w) < x}))
+    risen = F.last("_step", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    around = steps.withColumn("_risen", risen).groupBy(*KEYS).agg(
+        F.percentile(F.abs(x - F.col("_median")), 0.5).alias("mad"),
+        F.count_if(F.col("_risen") & F.col("_falls") & (x >= F.col("_mean"))).cast("int").alias("peaks"))
+
+    dominant = spectral.dominant_frequency(s, KEYS, order_col="pos")
+    return (base.withColumn("iqr", F.col("_q")[2] - F.col("_q")[0])
+            .join(around, KEYS).join(dominant, KEYS).select(*KEYS, "mid_ts", *EXTENDED))

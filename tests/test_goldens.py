@@ -270,3 +270,27 @@ def test_normal_cdf_against_erf(spark):
     got = [r["p"] for r in df.select(normal_cdf(F.col("z")).alias("p")).collect()]
     want = [0.5 * (1 + math.erf(z / math.sqrt(2))) for z in zs]
     assert got == pytest.approx(want, abs=1e-12)
+
+
+def test_extended_features_equal_the_single_operators(spark):
+    """Made-up sessions with plateaus, ties with the mean and a constant stretch."""
+    from datetime import datetime, timedelta
+
+    from aerodrift.operators import features, sessions, shape, spectral
+    signals = [[1, 3, 3, 2, 2, 5, 1, 1, 4, 4, 0], [2] * 12, [0, 1] * 6, [5, 4, 3, 3, 3, 6, 6, 1, 9, 9, 9]]
+    start = datetime(2024, 1, 1)
+    rows = [("A", f"f{k}", i, start + timedelta(days=k, seconds=i), float(v))
+            for k, signal in enumerate(signals) for i, v in enumerate(signal)]
+    line = spark.createDataFrame(rows, "asset_id string, flight_id string, row_idx int, ts timestamp_ntz, value double")
+    index = sessions.build_sessions(line)
+    got = {r["session_id"]: r for r in features.extended_features(index).collect()}
+    assert sorted(got) == [0, 1, 2, 3]
+    x = sessions.kept_samples(index)
+    keys = sessions.KEYS
+    for part in (shape.robust_spread(x, keys), shape.mean_autocorrelation(x, keys), shape.spectral_energy(x, keys),
+                 shape.trend_slope(x, keys, pos_col="pos"), shape.peak_count(x, keys, order_col="pos"),
+                 spectral.dominant_frequency(x, keys, order_col="pos")):
+        for r in part.collect():
+            for name in set(part.columns) - set(keys):
+                assert got[r["session_id"]][name] == pytest.approx(r[name]), (r["session_id"], name)
+    assert [got[k]["peaks"] for k in range(4)] == [3, 0, 5, 1]
