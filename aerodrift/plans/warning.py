@@ -103,10 +103,10 @@ class WarningRun:
 
     def store(self, folder: str) -> None:
         """Write the best fold's network and scaler, and all folds' metrics, to a shared folder."""
-        self.metrics.write.mode("overwrite").parquet(f"{folder}/fold_metrics")
+        self.metrics.write.parquet(f"{folder}/fold_metrics")
         if self.best is not None:
-            self.scaler().write.mode("overwrite").parquet(f"{folder}/scaler")
-            self.models[int(self.best["fold"])].write().overwrite().save(f"{folder}/network")
+            self.scaler().write.parquet(f"{folder}/scaler")
+            self.models[int(self.best["fold"])].write().save(f"{folder}/network")
 
     def risk(self) -> DataFrame:
         if self._risk is None:

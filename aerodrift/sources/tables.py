@@ -44,7 +44,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | str | No
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Store a result table as Parquet, or as CSV with a header row.
 
     Each task writes its own files, so the write is as parallel as the

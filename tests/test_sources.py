@@ -146,8 +146,23 @@ def test_spc_tables_written_and_read_back_equal_the_job(spark, sf0001):
 
     out = tempfile.mkdtemp(prefix="spc-out-")
     stored = rc.run_spc_exceedances(spark, sf0001, out)
-    job = rc.RecorderJob(spark, sf0001)
+    job = rc.RecorderJob.of(spark, sf0001)
     blocks, counts = rc.spc_exceedances_of(job)
     assert_same(stored, counts.toPandas(), ["asset_id", "flight_id"])
     back = spark.read.parquet(f"{out}/block_indicators")
     assert_same(back.select(*blocks.columns), blocks.toPandas(), ["asset_id", "flight_id", "block_id"])
+
+
+def test_recorder_folder_keeps_bytes_and_positions(spark, tmp_path):
+    """Made-up files: GBK bytes, blank lines and a last line without its newline."""
+    from aerodrift.sources.recorder_folder import read_recorder_folder
+    place = tmp_path / "Q-1" / "7"
+    place.mkdir(parents=True)
+    (place / "a b.csv").write_bytes("\u98de\u673a,1\r\n\n\nx".encode("gbk"))
+    (tmp_path / "Q-1" / "empty.csv").write_bytes(b"a\n\n")
+    files, lines = read_recorder_folder(spark, str(tmp_path))
+    names = {r["file_id"]: (r["folder"], r["file_name"]) for r in files.collect()}
+    assert sorted(names.values()) == [("Q-1", "a b.csv"), ("Q-1", "empty.csv")]
+    got = sorted((names[r["file_id"]][1], r["line_no"], bytes(r["line"])) for r in lines.collect())
+    assert got == [("a b.csv", 1, "\u98de\u673a,1\r".encode("gbk")), ("a b.csv", 2, b""), ("a b.csv", 3, b""),
+                   ("a b.csv", 4, b"x"), ("empty.csv", 1, b"a"), ("empty.csv", 2, b"")]
