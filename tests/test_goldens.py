@@ -227,7 +227,12 @@ def test_auc_with_ties_matches_rank_statistic(spark):
     df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, s)], "label int, score double")
     pos, neg = s[y == 1], s[y == 0]
     brute = np.mean([(p > n) + 0.5 * (p == n) for p in pos for n in neg])
-    got = met.roc_curve(df, buckets=7).first()["auc"]
+    # Small slices stay apart, so that the sums across slices are tested too.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = met.roc_curve(df).first()["auc"]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert got == pytest.approx(brute)
 
 
