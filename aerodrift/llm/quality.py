@@ -2,8 +2,8 @@
 
 Each document becomes a vector of transformed text statistics.  For every
 language and source the minimum-covariance-determinant method estimates centre
-and spread from the most central three quarters of its documents, so junk can't
-widen the limits it is judged by.  Documents at too large a Mahalanobis
+and spread from the most central half of its documents, so junk can't widen the
+limits it is judged by unless it is the majority.  Documents at too large a Mahalanobis
 distance are rejected.
 """
 
@@ -19,7 +19,8 @@ from aerodrift.llm.common import SPACES, stored, words
 STATISTICS = ["word_length", "symbol_rate", "repeat_line_rate", "repeat_word_rate"]
 #: Smallest standard deviation of each statistic: below it, differences mean nothing.
 LEAST_SPREAD = [0.08, 0.3, 0.5, 0.5]
-CENTRAL = 0.75
+#: Share of central documents: the least that is still a majority, so the estimate stands most junk.
+CENTRAL = 0.5
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

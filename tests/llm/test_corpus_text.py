@@ -88,6 +88,13 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert quality.judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_junk_short_of_half_a_group_is_rejected(spark):
+    clean = [(i, " ".join(f"w{(i * 7 + k * 13) % 997}" for k in range(80 + i % 50)), "en", "s", "c") for i in range(360)]
+    junk = [(1000 + i, " | ".join(f"w{k}{i}" for k in range(90)), "en", "s", "c") for i in range(240)]
+    got = quality.judge_quality(spark.createDataFrame(clean + junk, SCHEMA)).where("kept").select("doc_id").collect()
+    assert {r["doc_id"] for r in got} == {r[0] for r in clean}
+
+
 def test_contamination_equals_plain_search(spark, odd):
     items = {1: " ".join(BODY.split()[20:45]), 2: "Two WORDS", 3: None, 4: "", 5: "the the the the the the the the the the the",
              6: " ".join(BODY.split()[30:40]), 7: " ".join(BODY.split()[30:39]) + " other words follow here"}
