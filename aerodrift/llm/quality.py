@@ -96,10 +96,10 @@ def _estimates(central: DataFrame, widen: float) -> DataFrame:
 
 
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """rows with the squared Mahalanobis distance to their stratum's centre (null without an estimate)."""
+    """rows with the squared Mahalanobis distance to their stratum's centre."""
     axes = [sum((F.col(f"w_{i}_{j}") * (F.col(STATISTICS[j]) - F.col(f"m_{j}")) for j in range(i + 1)), F.lit(0.0))
             for i in range(len(STATISTICS))]
-    joined = rows.drop("distance").join(estimates, "stratum", "left")
+    joined = rows.drop("distance").join(estimates, "stratum")
     return joined.select(*rows.drop("distance").columns, sum((a * a for a in axes), F.lit(0.0)).alias("distance"))
 
 
@@ -110,9 +110,9 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float =
     base_failed: fewer than least_words words, or more than most_repeated of
     them in repeated windows.  The others are kept unless they lie more than
     `farthest` robust standard deviations from their centre.  Languages and sources with under least_rows
-    documents are estimated with the rest of their language, and languages with
-    as few together; if even these are fewer, their documents are kept.  Null
-    texts have no words; null languages and sources count as values; other
+    documents are judged by the estimate for their language, and languages with
+    as few by one for all documents.  Word lengths then count relative to their
+    language's median, since they differ between languages.  Null texts have no words; null languages and sources count as values; other
     columns pass through, except that clashing names are replaced.
     """
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
@@ -126,25 +126,31 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float =
     judged = s.where(~F.col("base_failed"))
 
     counts = judged.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    by_lang = counts.groupBy("lang").agg(F.sum("n").alias("n_lang"))
+    by_lang = judged.groupBy("lang").agg(F.count("*").alias("n_lang"), F.percentile_approx("word_length", 0.5).alias("usual_length"))
     same_lang, same_source = F.col("s.lang").eqNullSafe(F.col("c.lang")), F.col("s.source").eqNullSafe(F.col("c.source"))
     # Tables with a row per stratum are stored: their size is then known, and small ones need no shuffle.
     strata = stored(counts.alias("s").join(by_lang.alias("c"), same_lang).select(
-        "s.lang", "s.source", F.when(F.col("n") >= least_rows, F.xxhash64("s.lang", "s.source", F.lit(2)))
+        "s.lang", "s.source", "usual_length", F.when(F.col("n") >= least_rows, F.xxhash64("s.lang", "s.source", F.lit(2)))
         .when(F.col("n_lang") >= least_rows, F.xxhash64("s.lang", F.lit(1))).otherwise(F.lit(0)).alias("stratum")))
-    rows = judged.alias("s").join(strata.alias("c"), same_lang & same_source).select("s.*", "stratum")
+    # A stratum that judges small groups is estimated from all documents of its language, or of the table.
+    levels = F.explode(F.array_distinct(F.array("stratum", F.xxhash64("lang", F.lit(1)), F.lit(0))))
+    parts = stored(strata.select("lang", "source", "usual_length", levels.alias("stratum"))
+                   .join(strata.select("stratum").distinct(), "stratum", "left_semi"))
+    relative = F.when(F.col("stratum") == 0, F.col("word_length") - F.col("usual_length")).otherwise(F.col("word_length"))
+    rows, sample = (judged.alias("s").join(t.alias("c"), same_lang & same_source).select("s.*", "stratum", "usual_length")
+                    .withColumn("word_length", relative).drop("usual_length") for t in (strata, parts))
 
     # Start from medians and scaled median deviations, then let each step keep the central rows.
-    middle = rows.groupBy("stratum").agg(F.count("*").alias("_n"), *[F.percentile_approx(x, 0.5).alias(f"_m{i}") for i, x in enumerate(STATISTICS)])
-    middle = stored(middle.where(F.col("_n") >= least_rows))
+    # LEAST_SPREAD, part of every estimate, makes even those from a few rows usable.
+    middle = stored(sample.groupBy("stratum").agg(*[F.percentile_approx(x, 0.5).alias(f"_m{i}") for i, x in enumerate(STATISTICS)]))
     start = sum((((F.col(x) - F.col(f"_m{i}")) / LEAST_SPREAD[i]) ** 2 for i, x in enumerate(STATISTICS)), F.lit(0.0))
-    near = rows.join(middle, "stratum").select("stratum", *STATISTICS, start.alias("distance"))
+    near = sample.join(middle, "stratum").select("stratum", *STATISTICS, start.alias("distance"))
     widen = CENTRAL / _chi2_below(_chi2_limit(CENTRAL, len(STATISTICS)), len(STATISTICS) + 2)
     for _ in range(steps):
         cut = stored(near.groupBy("stratum").agg(F.percentile_approx("distance", CENTRAL).alias("_cut")))
         estimates = stored(_estimates(near.join(cut, "stratum").where("distance <= _cut"), widen))
         near = _with_distance(near, estimates)
-    verdicts = _with_distance(rows, estimates).withColumn("kept", F.coalesce(F.col("distance") <= farthest ** 2, F.lit(True)))
+    verdicts = _with_distance(rows, estimates).withColumn("kept", F.col("distance") <= farthest ** 2)
     failed = s.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     columns = ["row.*", *made, "distance"]
     return verdicts.select(*columns).unionByName(failed.select(*columns))

@@ -81,10 +81,14 @@ def test_statistics_equal_plain_counts(odd):
 def test_outliers_go_and_ordinary_documents_stay(spark):
     clean = [(i, " ".join(f"w{(i * 7 + k * 13) % 997}" for k in range(80 + i % 50)), "en", f"s{i % 2}", "c") for i in range(500)]
     junk = [(1000 + i, " | ".join(f"w{k}{i}" for k in range(90)), "en", "s1", "c") for i in range(60)]
-    rare = [(2000, " | ".join(f"w{k}" for k in range(90)), "xx", None, "c")]
-    got = quality.judge_quality(spark.createDataFrame(clean + junk + rare, SCHEMA))
+    rare = [(2000, " ".join(f"unusuallylongword{k}" for k in range(90)), "yy", None, "c")]
+    rare_junk = [(2001, " | ".join(f"w{k}" for k in range(90)), "xx", None, "c"),
+                 *[(3000 + i, " | ".join(f"w{k}{i}" for k in range(90)), "en", "s2", "c") for i in range(5)]]
+    got = quality.judge_quality(spark.createDataFrame(clean + junk + rare + rare_junk, SCHEMA))
     kept = {r["doc_id"] for r in got.where("kept").select("doc_id").collect()}
-    assert kept == {r[0] for r in clean + rare}, "a lone document of its language has nothing to differ from"
+    assert kept == {r[0] for r in clean + rare}, "rare languages and sources are judged by all documents, but for their word length"
+    few = quality.judge_quality(spark.createDataFrame(clean[:20] + junk[:5], SCHEMA)).where("kept")
+    assert {r["doc_id"] for r in few.select("doc_id").collect()} == {r[0] for r in clean[:20]}
     assert quality.judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
