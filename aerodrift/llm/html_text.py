@@ -17,10 +17,13 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Comments, elements whose content is no text, and tags; an unclosed one ends with the page.
+#: Comments, elements whose content is no text, and tags.  Unclosed comments and elements of raw text end with
+#: the page, as in browsers; the others count as plain tags when unclosed.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|svg|object|textarea|select|button|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b[^>]*/>"
+    r"|<(template|noscript|iframe|svg|object|select|button)\b[^>]*>(?:(?!<\2\b).)*?</\2\s*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/a-zA-Z][^<>]*(?:>|\Z)", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small "
@@ -80,15 +83,15 @@ def blocks(page: str) -> list[Block]:
         if m is None:
             break
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[4] or "").lower()
         if tag == "a":
-            in_link = not m[2]
+            in_link = not m[3]
         if tag in INLINE or not tag:
             continue
         close(at)
         in_link = False
-        if tag in PARTS and not m[2]:
-            open_parts.append((tag, _part(tag, m[4], open_parts[-1][1] if open_parts else 0)))
+        if tag in PARTS and not m[3]:
+            open_parts.append((tag, _part(tag, m[5], open_parts[-1][1] if open_parts else 0)))
         elif tag in PARTS:
             depth = next((k for k in range(len(open_parts) - 1, -1, -1) if open_parts[k][0] == tag), None)
             if depth is not None:

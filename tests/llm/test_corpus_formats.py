@@ -73,6 +73,13 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert {r["t"] for r in df.collect()} == {got, ""}
 
 
+@pytest.mark.parametrize("before", ['<svg class="i"/>', "<button>", "<select>", "<object>", "<noscript>", "<svg>"])
+def test_unclosed_elements_swallow_no_article(before):
+    later = "<button>Send</button><svg><text>x</text></svg><select></select><object></object><noscript>n</noscript>"
+    page = f"<body><div>{before}</div><article><p>{'Cats sleep. ' * 20}</p></article><footer>{later}</footer>"
+    assert html_text.main_text(page) == " ".join(["Cats sleep."] * 20)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("b.com", "/x", "block"), ("a.b.com", "/x/", "allow"),
                                    (None, "/", "block")], "host string, path string, verdict string")
