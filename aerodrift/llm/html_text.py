@@ -32,11 +32,17 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data dfn em font i ins kbd
 PARTS = set("article aside blockquote body div dl fieldset figure footer form header main menu nav ol "
             "section table ul".split())
 ASIDE = {"nav", "footer", "aside", "form", "menu", "header"}
-#: Words in a class, id or role that mark text beside the article.
-BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|"
+#: Names in a class, id or role that mark text beside the article.  A name counts only as a whole: "site-header"
+#: does, "header-fixed" and "no-sidebar" tell of the layout.
+_BESIDE = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|"
     r"header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|"
-    r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|tags|toolbar|widget\w*)(?:$|[\s_-])", re.I)
+    r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|tags|toolbar|widget\w*)")
+_PLACE = (r"(?:area|bar|bottom|box|buttons?|container|form|global|inner|items?|left|links?|list|main|page|posts?|"
+          r"primary|right|secondary|section|site|top|wrap|wrapper)")
+BESIDE = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_BESIDE}(?:[_-]+(?:{_BESIDE}|{_PLACE}))*(?!\S)", re.I)
+#: Names of parts whose <article> elements are not the page's own.
+OTHERS = re.compile(r"(?<!\S)(?:comments?|disqus|related|replies|respond)(?![^\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -49,10 +55,44 @@ class Block:
     start: int
 
 
-def _part(tag: str, attributes: str, outer: int) -> int:
+def _named(names: re.Pattern, attributes: str) -> bool:
+    return bool(attributes) and any(names.search(a or b or c) for a, b, c in NAMES.findall(attributes))
+
+
+def _close(open_parts: list[tuple], tag: str) -> list[tuple]:
+    """Take the innermost open element of that tag, and all inside it, off open_parts."""
+    depth = next((k for k in range(len(open_parts) - 1, -1, -1) if open_parts[k][0] == tag), len(open_parts))
+    closed = open_parts[depth:]
+    del open_parts[depth:]
+    return closed
+
+
+def _wrappers(page: str, marks: list[re.Match]) -> set[int]:
+    """Where the elements start that hold the article, or most of the text in it or in a page without one."""
+    spans: list[tuple[int, int, int]] = []
+    open_parts: list[tuple[str, int, int, bool]] = []
+    size, at, article = 0, 0, None
+    for m in marks:
+        size += len(page[at:m.start()].strip())
+        at, tag = m.end(), (m[4] or "").lower()
+        if tag in PARTS and not m[3]:
+            others = bool(open_parts) and open_parts[-1][3] or tag != "body" and _named(OTHERS, m[5])
+            if article is None and tag in ("article", "main") and not others:
+                article = m.start()
+            open_parts.append((tag, m.start(), size, others))
+        elif tag in PARTS:
+            spans += [(start, at, size - before) for _, start, before, _ in _close(open_parts, tag)]
+    size += len(page[at:].strip())
+    spans += [(start, len(page), size - before) for _, start, before, _ in open_parts]
+    inside = next((range(start, end) for start, end, _ in spans if start == article), range(len(page)))
+    return {start for start, end, held in spans
+            if article is not None and start <= article < end or start in inside and 2 * held > size}
+
+
+def _part(tag: str, attributes: str, outer: int, wrapper: bool) -> int:
     """1 inside the article, -1 beside it, 0 elsewhere; comments inside comments stay beside."""
-    named = any(BESIDE.search(a or b or c) for a, b, c in NAMES.findall(attributes)) if attributes else False
-    if named or tag in ASIDE and not (tag == "header" and outer == 1):
+    beside = _named(BESIDE, attributes) or tag in ASIDE and not (tag == "header" and outer == 1)
+    if beside and not wrapper and tag != "body":
         return -1
     if tag in ("article", "main") and outer != -1:
         return 1
@@ -75,7 +115,9 @@ def blocks(page: str) -> list[Block]:
         texts.clear()
         linked, start = 0, end
 
-    for m in [*MARKUP.finditer(page), None]:
+    marks = list(MARKUP.finditer(page))
+    wrappers = _wrappers(page, marks)
+    for m in [*marks, None]:
         piece = page[at:m.start()] if m else page[at:]
         if piece:
             texts.append(piece)
@@ -91,11 +133,9 @@ def blocks(page: str) -> list[Block]:
         close(at)
         in_link = False
         if tag in PARTS and not m[3]:
-            open_parts.append((tag, _part(tag, m[5], open_parts[-1][1] if open_parts else 0)))
+            open_parts.append((tag, _part(tag, m[5], open_parts[-1][1] if open_parts else 0, m.start() in wrappers)))
         elif tag in PARTS:
-            depth = next((k for k in range(len(open_parts) - 1, -1, -1) if open_parts[k][0] == tag), None)
-            if depth is not None:
-                del open_parts[depth:]
+            _close(open_parts, tag)
     close(len(page))
     return found
 

@@ -80,6 +80,15 @@ def test_unclosed_elements_swallow_no_article(before):
     assert html_text.main_text(page) == " ".join(["Cats sleep."] * 20)
 
 
+@pytest.mark.parametrize("wrapper", ['body class="no-sidebar comments-open"', 'div class="header-fixed"', 'body class="widget"',
+                                     'div class="elementor-widget"', 'div class="widget"', 'form id="page-form"'])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_layout_names_around_the_article_lose_no_text(wrapper, inner):
+    page = (f"<{wrapper}><{inner}><p>{'Cats sleep. ' * 30}</p></{inner}>"
+            f"<section id='comments'><article><p>{'I say so. ' * 9}</p></article></section></{wrapper.split()[0]}>")
+    assert html_text.main_text(page) == " ".join(["Cats sleep."] * 30)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("b.com", "/x", "block"), ("a.b.com", "/x/", "allow"),
                                    (None, "/", "block")], "host string, path string, verdict string")
