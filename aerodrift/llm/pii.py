@@ -171,15 +171,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """docs (doc_id, text and others) with every span in text replaced by its kind, like <EMAIL>.
 
-    A null text stays null; all other columns stay as they are.
+    Overlapping spans are replaced as one, by the kind of the first.  A null
+    text stays null; all other columns stay as they are.
     """
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_key"))
     found = (find_personal_data(docs.select(key.alias("doc_id"), "text")).where(F.size("spans") > 0)
              .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_found"), F.col("spans").alias("_spans")))
-    end_before = lambda i: F.when(i > 0, F.get("_spans", i - 1)["end"]).otherwise(F.lit(0))
-    parts = F.transform("_spans", lambda s, i: F.concat(
-        F.substring("text", end_before(i) + 1, s["start"] - end_before(i)), F.lit("<"), F.upper(s["kind"]), F.lit(">")))
-    rest = F.substring("text", F.element_at("_spans", -1)["end"] + 1, F.length("text"))
-    text = F.when(F.col("_spans").isNotNull(), F.concat(F.array_join(parts, ""), rest)).otherwise(F.col("text"))
+
+    def step(done: Column, s: Column) -> Column:
+        part = F.concat(F.substring("text", done["at"] + 1, s["start"] - done["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+        new = F.when(s["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(part)))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), new.alias("parts"))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    redacted = F.aggregate("_spans", none, step, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring("text", done["at"] + 1, F.length("text"))))
+    text = F.when(F.col("_spans").isNotNull(), redacted).otherwise(F.col("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_found.doc_id")) & (F.xxhash64("text") == F.col("_found.text_key"))
     return docs.join(found, same, "left").withColumn("text", text).drop("_found", "_spans")

@@ -46,6 +46,12 @@ def test_redaction_covers_loose_formats_and_leaves_clean_text(spark):
                    3: ("Version 2.0 of chapter_12_introduction_text, 1999.", 5), 4: (None, 5)}
 
 
+def test_redaction_covers_a_phone_number_inside_an_address(spark):
+    # Made up for the test.
+    docs = spark.createDataFrame([(1, "ask sales+20240115001-jane.doe@x.com or me@x.org now")], "doc_id long, text string")
+    assert pii.redact(docs).first()["text"] == "ask <EMAIL> or <EMAIL> now"
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd):
     edits = [" ".join(w if k != i else "changed" for k, w in enumerate(BODY.split() * 6)) for i in range(0, 360, 9)]
     docs = odd.select("doc_id", "text").union(
