@@ -32,15 +32,15 @@ EXACT = {
 }
 #: Wider patterns; what they find is only a candidate.
 LOOSE = {
-    "secret": ("", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,30}[0-9])[A-Za-z0-9_-]{20,200}+(?![A-Za-z0-9_-])"),
+    "secret": ("", r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{20,}+={0,2}+"),
     "phone": ("", r"(?<![0-9+.-])[(]?[0-9]{2,4}[) ./-]{1,2}[0-9]{3,4}[ ./-]?[0-9]{3,5}(?![0-9.-])"),
     "email": ("at", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++"
                     r"(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)++"),
 }
 KINDS = [*EXACT, "secret"]
 CONTEXT = 24
-FEATURES = ["is_secret", "is_phone", "is_email", "size", "digit_share", "letter_share", "groups", "hex_only",
-            "mixed_case", "named_before", "quoted", "joined"]
+FEATURES = ["is_secret", "is_phone", "is_email", "size", "digit_share", "letter_share", "groups", "changes",
+            "hex_only", "mixed_case", "named_before", "quoted", "joined"]
 
 
 def _digits(value: Column) -> Column:
@@ -80,6 +80,8 @@ def with_features(spans: DataFrame) -> DataFrame:
         "is_email": flag(F.col("kind") == "email"), "size": size.cast("double"),
         "digit_share": share("0-9"), "letter_share": share("A-Za-z"),
         "groups": F.size(F.split(value, "[^A-Za-z0-9]+")).cast("double"),
+        # Random codes change between small letters, capitals and digits far more often than words do.
+        "changes": (F.size(F.split(value, "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")) - 1) / size,
         "hex_only": flag(value.rlike("^([0-9a-f]+|[0-9A-F]+)$")),
         "mixed_case": flag(value.rlike("[a-z]") & value.rlike("[A-Z]")),
         "named_before": flag(F.col("before").rlike(named)),
@@ -92,10 +94,16 @@ def examples(spark: SparkSession, rows: int) -> DataFrame:
     digits = lambda k, n: F.lpad(F.pmod(F.xxhash64("id", F.lit(k)), F.lit(10 ** n)).cast("string"), n, "0")
     code = F.sha2(F.col("id").cast("string"), 256)
     base64 = F.regexp_replace(F.base64(F.unhex(code)), "[^A-Za-z0-9]", "x")
+    raw = F.base64(F.unhex(F.concat(code, F.sha2(code, 256))))
     say = lambda *parts: F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
     kinds = [
         ("secret", F.substring(code, 1, 40), 'token = "', '"', 1), ("secret", F.substring(code, 1, 32), "api_key=", " ", 1),
         ("secret", F.substring(base64, 1, 36), "secret: ", " ", 1), ("secret", F.upper(F.substring(code, 1, 40)), 'TOKEN = "', '"', 1),
+        ("secret", F.substring(raw, 1, 40), 'secret_key = "', '"', 1), ("secret", F.substring(raw, 9, 40), "with ", " ", 1),
+        ("secret", F.repeat(raw, 4), "token: ", " ", 1), ("secret", raw, "key=", " ", 1),
+        ("secret", say("/images/", digits(1, 4), "/", digits(2, 2), "/photo-of-the-house"), "see ", ".", 0),
+        ("secret", say("/path/", digits(1, 4), "/The-Story-of-Anna-and-Tom/"), "example.com", " ", 0),
+        ("secret", say("/Users/Anna", digits(1, 2), "/Documents/Reports"), "in ", " ", 0),
         ("secret", say("page-", digits(1, 4), "-of-the-yearly-report"), "see ", " ", 0),
         ("secret", say("chapter_", digits(2, 2), "_introduction_text"), "in ", ".", 0),
         ("secret", say(digits(3, 12), digits(4, 12)), "number ", " ", 0),
@@ -116,7 +124,7 @@ def examples(spark: SparkSession, rows: int) -> DataFrame:
     return spark.range(rows).repartition(1).select("id", drawn.alias("x")).select("id", "x.*")
 
 
-def fit_scorer(spark: SparkSession, rows: int = 3_400) -> tuple[PipelineModel, dict[str, float]]:
+def fit_scorer(spark: SparkSession, rows: int = 4_800) -> tuple[PipelineModel, dict[str, float]]:
     """Boosted trees over candidate features, and per kind the score above all held-out false candidates."""
     table = with_features(examples(spark, rows)).cache()
     held = F.pmod(F.xxhash64("id"), F.lit(4)) == 0

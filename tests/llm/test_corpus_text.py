@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 
 import plain
@@ -52,6 +53,18 @@ def test_redaction_covers_a_phone_number_inside_an_address(spark):
     assert pii.redact(docs).first()["text"] == "ask <EMAIL> or <EMAIL> now"
 
 
+def test_long_and_divided_secrets_are_found_and_paths_are_not(spark):
+    # Made up for the test: parts of hashes, not real keys.
+    code = base64.b64encode(b"".join(hashlib.sha256(bytes([i])).digest() for i in range(9))).decode()
+    late = "AbCdEfGhIjKlMnOpQrStUvWxYzAbCdEfGhIjK" + code[:30]
+    divided = "wJk3/" + "/".join(code.replace("/", "x").replace("+", "y")[i:i + 11] for i in (0, 11, 22))[:35]
+    texts = [f'secret_key = "{x}" ok' for x in (divided, code, late)]
+    clean = ["see /docs/2024/05/notes-on-the-garden.html now", "and https://example.com/news/2023/the-long-way-home/ too"]
+    docs = spark.createDataFrame(list(enumerate(texts + clean)), "doc_id long, text string")
+    got = [r["text"] for r in pii.redact(docs).orderBy("doc_id").collect()]
+    assert got == ['secret_key = "<SECRET>" ok'] * 3 + clean
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd):
     edits = [" ".join(w if k != i else "changed" for k, w in enumerate(BODY.split() * 6)) for i in range(0, 360, 9)]
     docs = odd.select("doc_id", "text").union(
