@@ -1,6 +1,6 @@
 """Identify the language of a text with a bit-sliced Bloom filter of character n-grams.
 
-The filter is one array of language bitmasks.  An n-gram's slots, combined by
+The filter is one array of language bitmasks, as wide as the languages need.  An n-gram's slots, combined by
 AND, name all languages that know it at once.  Hits are counted per language,
 freed of the expected false positives, and the largest share decides.
 """
@@ -38,7 +38,7 @@ def gram_hashes(text: str, size: int) -> np.ndarray:
 
 @dataclass
 class LanguageFilter:
-    """languages[i] owns bit i of every slot; false_rates[i] is its share of chance hits."""
+    """languages[i] owns bit i % 64 of mask i // 64 in every slot; false_rates[i] is its share of chance hits."""
 
     languages: list[str]
     slots: np.ndarray
@@ -51,7 +51,11 @@ class LanguageFilter:
 
     def add(self, language: int, h: np.ndarray) -> None:
         for at in self.slot_numbers(h):
-            self.slots[at] |= np.uint64(1 << language)
+            self.slots[at, language // 64] |= np.uint64(1 << language % 64)
+
+    def knows(self, masks: np.ndarray, language: int) -> np.ndarray:
+        """Which rows of masks have the language's bit."""
+        return masks[:, language // 64] & np.uint64(1 << language % 64) != 0
 
     def shares(self, text: str) -> np.ndarray | None:
         """Per language the share of the text's n-grams it knows; None without letters."""
@@ -59,7 +63,7 @@ class LanguageFilter:
         if not len(h):
             return None
         known = np.bitwise_and.reduce([self.slots[at] for at in self.slot_numbers(h)])
-        hits = np.array([np.count_nonzero(known & np.uint64(1 << i)) for i in range(len(self.languages))])
+        hits = np.array([np.count_nonzero(self.knows(known, i)) for i in range(len(self.languages))])
         return np.clip((hits / len(h) - self.false_rates) / (1 - self.false_rates), 0, 1)
 
 
@@ -69,19 +73,18 @@ def fit_languages(labelled: DataFrame, gram: int = 4, texts_per_language: int =
 
     Uses about texts_per_language distinct texts of each language, chosen by
     their hash, and the grams_per_language n-grams that most of them contain.
-    At most 64 languages, the most frequent first.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in sizes]
-    result = LanguageFilter(languages, np.zeros(slots, np.uint64), np.zeros(len(languages)), gram)
+    result = LanguageFilter(languages, np.zeros((slots, -(-len(languages) // 64)), np.uint64), np.zeros(len(languages)), gram)
     if not languages:
         return result
     parts = 1 << 30
-    chosen = F.lit(False)
-    for r in sizes:
-        limit = min(parts, parts * texts_per_language // r["count"])
-        chosen = chosen | ((F.col("lang") == r["lang"]) & (F.pmod(F.xxhash64("text"), F.lit(parts)) < limit))
+    limits = labelled.sparkSession.createDataFrame(
+        [(r["lang"], min(parts, parts * texts_per_language // r["count"])) for r in sizes], "lang string, most long")
+    chosen = (rows.join(F.broadcast(limits), "lang").where(F.pmod(F.xxhash64("text"), F.lit(parts)) < F.col("most"))
+              .select("text", "lang"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -90,12 +93,12 @@ def fit_languages(labelled: DataFrame, gram: int = 4, texts_per_language: int =
                 yield pd.DataFrame({"lang": lang, "gram": h.view(np.int64), "n": n})
 
     # Stored, so that the texts are read once and not once per language.
-    counts = stored(rows.where(chosen).distinct().mapInPandas(count, "lang string, gram long, n long")
+    counts = stored(chosen.distinct().mapInPandas(count, "lang string, gram long, n long")
                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     for i, lang in enumerate(languages):
         top = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(grams_per_language)
         result.add(i, top.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
-    filled = [np.mean((result.slots >> np.uint64(i)) & np.uint64(1)) for i in range(len(languages))]
+    filled = [np.mean(result.knows(result.slots, i)) for i in range(len(languages))]
     result.false_rates = np.array(filled) ** HASHES
     return result
 

@@ -138,3 +138,10 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
                                    (None, "und"), ("", "und"), ("12 % 3", "und")], "text string, lang string")
     rows = asked.select("lang", langid.identify(F.col("text"), model).alias("p")).select("lang", "p.*").collect()
     assert all(r["lang"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in rows)
+
+
+def test_more_than_64_languages_are_learned(spark):
+    text = lambda k: " ".join(chr(0x4E00 + 50 * k + i) * 3 for i in range(20))
+    known = spark.createDataFrame([(text(k), f"l{k:02}") for k in range(70)], "text string, lang string")
+    found = known.select("lang", langid.identify(F.col("text"), langid.fit_languages(known))["lang_pred"].alias("p")).collect()
+    assert len(found) == 70 and all(r["lang"] == r["p"] for r in found)
