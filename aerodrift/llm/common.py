@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerodrift.session import scratch_folder
@@ -39,3 +39,20 @@ def lower_ascii(text: Column) -> Column:
     foreign = r"[\P{ASCII}&&[\p{javaUpperCase}\p{javaTitleCase}]]"
     return (F.when(text.rlike(foreign), F.translate(text, capitals, capitals.lower()))
             .otherwise(F.lower(text)))
+
+
+def running_sums(df: DataFrame, queue: list[str], part: str, order: list[str], **sums: Column) -> DataFrame:
+    """Add one column per entry of `sums`: its sum over the rows before each row of the queue.
+
+    A queue is summed in parts (column `part`, in its order), and the parts'
+    totals are summed on their own, so no task holds a whole queue.  Queue and
+    part columns must not be null.
+    """
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    inside = before(Window.partitionBy(*queue, part).orderBy(*order))
+    earlier = before(Window.partitionBy(*(queue or [F.lit(0)])).orderBy(part))
+    bases = df.groupBy(*queue, part).agg(*[F.sum(c).alias(f"_{n}") for n, c in sums.items()])
+    bases = bases.select(*queue, part, *[F.coalesce(F.sum(f"_{n}").over(earlier), F.lit(0)).alias(f"_{n}") for n in sums])
+    inner = {n: F.coalesce(F.sum(c).over(inside), F.lit(0)) for n, c in sums.items()}
+    return (df.withColumns(inner).join(bases, [*queue, part])
+            .withColumns({n: F.col(n) + F.col(f"_{n}") for n in sums}).drop(*[f"_{n}" for n in sums]))
