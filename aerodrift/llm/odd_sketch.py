@@ -6,9 +6,11 @@ sketch, a bitmap that keeps the parity of the samples falling on each bit.  The
 XOR of two sketches counts the samples that differ, which tells similar pairs
 from dissimilar ones without their texts.  What passes is compared in full.
 
-Members of a band are first compared with one of them, so a group of near
-copies costs one comparison per member.  Pairs are formed only between members
-that this leaves in different groups.
+The members of a band are first compared with one of them, its hub, so a group
+of near copies costs one comparison per member.  Bands with the same hub form a
+crowd.  Where that leaves a crowd in several groups, the members outside its
+largest one are compared with the whole crowd, block by block, and only links
+leave the task.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ BANDS, ROWS = 32, 4
 SKETCH_BITS = 512
 #: A pair of similarity 0.8 differs in more samples than this once in 5 million times.
 MOST_DIFFERENT = 50
-#: Texts compared with the same other one in one task.
-COMPARED_AT_ONCE = 1_000
+#: Members of a crowd that a task holds, and that pass by them.
+HELD_AT_ONCE, PASSING_AT_ONCE = 500, 2_000
 
 _ODD = np.random.default_rng(13).integers(0, 1 << 63, (3, BANDS * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -90,41 +92,58 @@ def _alike(a: str, b: str, percent: int) -> str:
             f"AND {differing} <= {2 * MOST_DIFFERENT}")
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose full sets reach the similarity.
+def confirm(rows: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the held and the other members of each crowd, checked on full sets.
 
-    The text of b travels to its partner a.  A partner of many is sent to
-    several tasks, each with a share of the others.
+    rows has crowd, id, group and held; members of one group are linked already,
+    so a crowd needs only the links that join its groups.  Held members are
+    dealt into blocks that fit a task, and the others pass by every block in
+    shares, so neither side is held as a whole.
     """
-    crowds = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).alias("shares"))
-    shared = pairs.join(crowds, "a").select("a", "b", "shares", F.pmod(F.xxhash64("b"), F.col("shares")).alias("share"))
-    hubs = crowds.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-                         F.col("a").alias("id"), F.lit(0).alias("turn"))
-    wanted = hubs.union(shared.select("a", "share", F.col("b").alias("id"), F.lit(1))).join(
-        sets.select("id", "first.*"), "id")
+    sizes = rows.groupBy("crowd").agg(F.greatest(F.lit(1), F.ceil(F.count_if("held") / HELD_AT_ONCE)).alias("blocks"),
+                                      F.greatest(F.lit(1), F.ceil(F.count_if(~F.col("held")) / PASSING_AT_ONCE)).alias("shares"))
     texts = docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("text_key"), "text")
-    rows = (wanted.join(texts, (F.col("doc_id").eqNullSafe(F.col("_doc"))) & (wanted["text_key"] == texts["text_key"]))
-            .select("a", "share", "turn", "id", "text"))
+    placed = rows.join(sizes, "crowd").join(sets.select("id", "first.*", "sketch", "n_shingles"), "id")
+    placed = placed.join(texts, placed["doc_id"].eqNullSafe(texts["_doc"]) & (placed["text_key"] == texts["text_key"]))
+    up_to = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    tasks = F.when(F.col("held"), F.transform(up_to("shares"), lambda k: own("blocks") * F.col("shares") + k)).otherwise(
+        F.transform(up_to("blocks"), lambda k: k * F.col("shares") + own("shares")))
+    spread = placed.select("crowd", F.explode(tasks).alias("task"), (~F.col("held")).alias("passing"), "id", "group",
+                           "n_shingles", "sketch", "text")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hub, held = None, None
+        now, held, groups, counts, sketches = None, [], None, None, None
         for batch in batches:
-            same = []
-            for a, turn, b, text in zip(batch["a"].tolist(), batch["turn"], batch["id"].tolist(), batch["text"]):
-                if turn == 0:
-                    if a != hub:
-                        hub, held = a, shingle_set(text)
+            links = []
+            for crowd, task, passing, b, group, count, sketch, text in batch.itertuples(index=False):
+                if (crowd, task) != now:
+                    now, held, groups = (crowd, task), [], None
+                if not passing:
+                    held.append((b, group, count, sketch, shingle_set(text)))
                     continue
-                other = shingle_set(text)
-                both = len(np.intersect1d(held, other, assume_unique=True))
-                if 100 * both >= percent * (len(held) + len(other) - both):
-                    same.append((a, b))
-            yield pd.DataFrame(same, columns=["a", "b"])
-
-    return (rows.repartition("a", "share").sortWithinPartitions("a", "share", "turn")
+                if groups is None:
+                    groups, counts = (np.array([h[k] for h in held], dtype=np.int64) for k in (1, 2))
+                    sketches = np.array([h[3] for h in held], dtype=np.int64).reshape(-1, SKETCH_BITS // 64)
+                flips = np.bitwise_count((sketches ^ np.asarray(sketch)).view(np.uint64)).sum(axis=1)
+                alike = ((flips <= 2 * MOST_DIFFERENT) & (groups != group)
+                         & (100 * np.minimum(counts, count) >= percent * np.maximum(counts, count)))
+                own = shingle_set(text) if alike.any() else None
+                for k in np.flatnonzero(alike).tolist():
+                    if groups[k] != group and _overlap(held[k][4], own, percent):
+                        links.append((held[k][0], b))
+                        groups[groups == groups[k]] = group
+            yield pd.DataFrame(links, columns=["a", "b"])
+
+    return (spread.repartition("crowd", "task").sortWithinPartitions("crowd", "task", "passing")
             .mapInPandas(compare, "a long, b long").distinct())
 
 
+def _overlap(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def near_duplicate_sets(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per row of docs (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -145,25 +164,24 @@ def near_duplicate_sets(docs: DataFrame, percent: int = 80) -> DataFrame:
     short = sets.select("id", "n_shingles", "sketch")
 
     posts = sets.select("id", F.explode("bands").alias("band"))
-    hubs = posts.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
-    posts = stored(posts.join(hubs, "band").select("band", "a", "id"))
-    stars = posts.where("a <> id").select("a", F.col("id").alias("b")).distinct()
-    stars = (stars.join(short.alias("x"), F.col("a") == F.col("x.id")).join(short.alias("y"), F.col("b") == F.col("y.id"))
-             .where(_alike("x", "y", percent)).select("a", "b"))
-    links = stored(confirm(stored(stars), sets, docs, percent))
-
-    # Members of a band that are still apart: all but its largest group are compared with the others.
+    hubs = posts.groupBy("band").agg(F.min("id").alias("crowd"), F.count("*").alias("n")).where("n > 1")
+    crowds = stored(posts.join(hubs, "band").where("id <> crowd").select("crowd", "id").distinct())
+    stars = stored(crowds.join(short.alias("x"), F.col("crowd") == F.col("x.id")).join(short.alias("y"), crowds["id"] == F.col("y.id"))
+                   .where(_alike("x", "y", percent)).select("crowd", F.col("y.id").alias("id")))
+    rows = stars.select("crowd", "id", F.col("id").alias("group"), F.lit(False).alias("held")).union(
+        stars.select("crowd", "crowd", "crowd", F.lit(True)).distinct())
+    links = stored(confirm(rows, sets, docs, percent))
+
+    # What a crowd's hub leaves apart: all but its largest group are compared with the whole crowd.
     groups = connect(links)
-    placed = stored(posts.join(groups, posts["id"] == groups["node"], "left")
-                    .select("band", "a", "id", F.coalesce("root", "id").alias("group")))
-    largest = (placed.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band")
+    placed = stored(crowds.join(groups, crowds["id"] == groups["node"], "left")
+                    .select("crowd", "id", F.coalesce("root", "id").alias("group")))
+    largest = (placed.groupBy("crowd", "group").agg(F.count("*").alias("n")).groupBy("crowd")
                .agg(F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-               .select("band", F.col("main.group").alias("main")))
-    split = stored(placed.join(largest, "band").join(short, "id"))
-    apart = (split.where("group <> main").alias("x").join(split.alias("y"), "band")
-             .where("x.group <> y.group AND (y.group = y.main OR x.id < y.id) AND x.id <> x.a AND y.id <> y.a")
-             .where(_alike("x", "y", percent)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    groups = connect(links.union(confirm(stored(apart), sets, docs, percent)))
+               .select("crowd", F.col("main.group").alias("main")))
+    apart = placed.join(largest, "crowd").select("crowd", "id", "group", (F.col("group") != F.col("main")).alias("held"))
+    rows = stored(apart.union(apart.where("held").withColumn("held", F.lit(False))))
+    groups = connect(links.union(confirm(rows, sets, docs, percent)))
 
     rooted = sets.join(groups, sets["id"] == groups["node"], "left").select(
         "content", "smallest", F.coalesce("root", "id").alias("root"))

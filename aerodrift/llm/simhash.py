@@ -157,17 +157,18 @@ def connect(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): node and root, one row per linked node.
 
     Alternates large-star and small-star steps until the links stop changing.
-    Each step is stored, so a lost executor repeats one step at most.
+    Each step is stored, so a lost executor repeats one step at most.  Merge
+    joins keep the links, which grow with the corpus, off the driver.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = links.union(links.select("b", "a"))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = both.join(low.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = large.union(low.where("low < a").select("a", F.col("low").alias("b"))).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").where("b <> low").select(F.greatest("b", "low").alias("a"),
+        small = large.join(low.hint("merge"), "a").where("b <> low").select(F.greatest("b", "low").alias("a"),
                                                                F.least("b", "low").alias("b"))
         links = stored(small.union(low.select("a", F.col("low").alias("b"))).distinct())
         found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

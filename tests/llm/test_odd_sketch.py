@@ -53,7 +53,8 @@ def grouped(spark, rows):
 
 
 def test_equals_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(odd_sketch, "COMPARED_AT_ONCE", 3)
+    monkeypatch.setattr(odd_sketch, "HELD_AT_ONCE", 2)
+    monkeypatch.setattr(odd_sketch, "PASSING_AT_ONCE", 3)
     rows = list(enumerate(made_up_texts(), 100))
     assert grouped(spark, rows) == slow_groups(rows)
 
