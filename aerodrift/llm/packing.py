@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from aerodrift.llm.common import stored
 from aerodrift.llm.tokens import token_ids
 
+#: Fewest tokens of a packet that is not a document's last, so rare sources don't fall to crumbs.
+SMALLEST_PACKET = 128
+
 
 def running_start(df: DataFrame, queue: list[str], part: str, order: list[str], size: str) -> DataFrame:
     """Add `start`: the sum of `size` over the rows before each row of its queue.
@@ -43,7 +46,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
     targets gives the wanted token proportions by source; sources it leaves out,
     and all of them by default, keep their share of the corpus.  Every document
     ends with end_id, so a null or empty text is one token.  Documents longer
-    than a window queue as several packets.  Returns one row per piece: doc_id,
+    than their source's share of a window queue as several packets of that size,
+    so every window but the last ones holds each source to within one packet.  Returns one row per piece: doc_id,
     source, start, length, ids_crc32, doc_tokens, sequence_id, offset.  All
     sequences but the last are full.  Repeated rows and ids are packed as often
     as they occur; an empty table gives no pieces; extra columns are ignored.
@@ -54,18 +58,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
         F.concat(token_ids(F.col("text"), tokenizer), F.unhex(F.lit(end))).alias("ids"))
         .withColumn("doc_tokens", (F.octet_length("ids") / 4).cast("long")))
 
-    packets = (tokens.select("row", "source", "doc_tokens", F.shiftright("row", 33).alias("part"),
-                             F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(window))).alias("from"))
-               .withColumn("size", F.least(F.lit(window), F.col("doc_tokens") - F.col("from"))))
-    queued = running_start(packets, ["source"], "part", ["row", "from"], "size")
-
-    totals = packets.groupBy("source").agg(F.sum("size").alias("tokens"))
+    totals = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     share = F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0)))
     for name, wanted in (targets or {}).items():
         share = F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(float(wanted))).otherwise(share)
-    quanta = totals.select(F.col("source").alias("_queue"), (share * window).alias("quantum"))
-    rounds = (queued.join(quanta, F.col("source").eqNullSafe(F.col("_queue")))
-              .withColumn("round", F.ceil((F.col("start") + F.col("size")) / F.col("quantum"))))
+    quanta = stored(totals.select(F.col("source").alias("_queue"), (share * window).alias("quantum"),
+                                  F.greatest(F.least(F.lit(window), F.floor(share * window)),
+                                             F.lit(min(window, SMALLEST_PACKET))).alias("cut")))
+    packets = (tokens.join(quanta, F.col("source").eqNullSafe(F.col("_queue")))
+               .select("row", "source", "doc_tokens", F.shiftright("row", 33).alias("part"), "quantum", "cut",
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.col("cut"))).alias("from"))
+               .withColumn("size", F.least("cut", F.col("doc_tokens") - F.col("from"))))
+    queued = running_start(packets, ["source"], "part", ["row", "from"], "size")
+    rounds = queued.withColumn("round", F.ceil((F.col("start") + F.col("size")) / F.col("quantum") - 1e-9))
 
     order = ["round", "source", "row", "from"]
     served = stored(rounds.select(*order, "size").repartitionByRange(*order)
@@ -76,11 +81,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
     pieces = (placed.withColumn("sequence_id", F.explode(F.sequence(
                   F.floor(F.col("start") / window), F.floor(last / window))))
               .withColumn("at", F.greatest("start", F.col("sequence_id") * window))
-              .select("row", "sequence_id",
+              .select("row", "from", "sequence_id",
                       (F.col("at") - F.col("sequence_id") * window).alias("offset"),
-                      (F.col("from") + F.col("at") - F.col("start")).alias("start"),
+                      (F.col("at") - F.col("start")).alias("inside"),
                       (F.least(last + 1, (F.col("sequence_id") + 1) * window) - F.col("at")).alias("length")))
-    ids = F.expr("substring(ids, cast(start * 4 + 1 as int), cast(length * 4 as int))")
-    return pieces.join(tokens, "row").select(
-        "doc_id", "source", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens",
-        "sequence_id", "offset")
+    part = lambda ids, start, length: F.substring(F.col(ids), (start * 4 + 1).cast("int"), (length * 4).cast("int"))
+    slices = (tokens.join(quanta, F.col("source").eqNullSafe(F.col("_queue")))
+              .withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.col("cut"))))
+              .select("row", "from", "doc_id", "source", "doc_tokens", part("ids", F.col("from"), F.col("cut")).alias("ids")))
+    return pieces.join(slices, ["row", "from"]).select(
+        "doc_id", "source", (F.col("from") + F.col("inside")).alias("start"), "length",
+        F.crc32(part("ids", F.col("inside"), F.col("length"))).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

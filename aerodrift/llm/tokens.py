@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+#: Bytes of words and ids a worker remembers before it starts afresh, and the longest word it remembers.
+REMEMBERED_BYTES = 48 << 20
+REMEMBERED_WORD = 64
+#: Bytes of an entry besides its word's characters and its ids.
+ENTRY_BYTES = 200
 #: Letters of western European words and the marks that may follow them.  Each
 #: run is one piece for the encoder, whatever stands around it.
 PLAIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,;:!?()%*&$#|\"-]*)")
@@ -35,16 +38,21 @@ def default_tokenizer() -> str:
 
 
 class Remembered(dict):
-    """A dictionary that computes missing values and starts afresh when full."""
+    """A dictionary that computes missing values, keeps those of short words and starts afresh when full."""
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
-        self.compute = compute
+        self.compute, self.size = compute, 0
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        value = self.compute(key)
+        if len(key) > REMEMBERED_WORD:
+            return value
+        if self.size >= REMEMBERED_BYTES:
             self.clear()
-        value = self[key] = self.compute(key)
+            self.size = 0
+        self.size += ENTRY_BYTES + len(value) + 4 * len(key)
+        self[key] = value
         return value
 
 

@@ -125,3 +125,15 @@ def test_zip_directories_with_64_bit_fields_are_read():
         z.writestr("last", b"content")
     start, length = warc.stored_members(file)["last"]
     assert file.getvalue()[start:start + length] == b"content"
+
+
+def test_every_window_keeps_to_the_mixture_with_long_documents(spark):
+    # Made-up sources with 50, 30 and 20 percent of the tokens, in documents of up to several windows.
+    lengths = {"a": [3000, 10, 1989, 1], "b": [2500, 500], "c": [1990, 10]}
+    docs = spark.createDataFrame([(f"{s}{i}", "word " * (n - 1), s) for s, sizes in lengths.items() for i, n in enumerate(sizes)],
+                                 "doc_id string, text string, source string")
+    pieces = packing.pack_documents(docs, tokens.default_tokenizer(), window=1000).toPandas()
+    assert len(pieces.groupby("sequence_id")) == 10 and pieces["length"].sum() == 10_000
+    filled = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    for source, share in (("a", 500), ("b", 300), ("c", 200)):
+        assert filled[source].iloc[:-1].between(share * 0.6, share * 1.4).all(), filled
