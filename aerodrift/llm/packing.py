@@ -2,7 +2,7 @@
 
 Each source is a queue of documents.  Deficit round-robin serves the queues:
 in every round a source earns its share of one window of tokens, sends what it
-has earned, and carries the rest over.  With all documents waiting from the
+has earned, and carries the rest over to a later one.  With all documents waiting from the
 start, the round in which a document leaves follows from the tokens queued
 before it, so the schedule is a sum and a division per document instead of a
 loop, and deficits carry across windows and partitions by construction.
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from aerodrift.llm.common import stored
 from aerodrift.llm.tokens import token_ids
 
-#: Fewest tokens of a packet that is not a document's last, so rare sources don't fall to crumbs.
-SMALLEST_PACKET = 128
+#: A source sends at least a 64th of a window when it sends.
+LEAST_SHARE = 1 / 64
 
 
 def running_start(df: DataFrame, queue: list[str], part: str, order: list[str], size: str) -> DataFrame:
@@ -45,32 +45,41 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
 
     targets gives the wanted token proportions by source; sources it leaves out,
     and all of them by default, keep their share of the corpus.  Every document
-    ends with end_id, so a null or empty text is one token.  Documents longer
-    than their source's share of a window queue as several packets of that size,
-    so every window but the last ones holds each source to within one packet.  Returns one row per piece: doc_id,
-    source, start, length, ids_crc32, doc_tokens, sequence_id, offset.  All
-    sequences but the last are full.  Repeated rows and ids are packed as often
-    as they occur; an empty table gives no pieces; extra columns are ignored.
+    ends with end_id, so a null or empty text is one token.  Documents are cut
+    where their source's turn ends, so every window holds each source's share,
+    or the saved-up tokens of a rare one, until a source runs out.
+
+    Returns one row per piece: doc_id, source, start, length, ids_crc32,
+    doc_tokens, sequence_id, offset.  All sequences but the last are full.
+    Repeated rows and ids are packed as often as they occur; an empty table
+    gives no pieces; extra columns are ignored.
     """
     end = end_id.to_bytes(4, "little").hex()
     tokens = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "source",
         F.concat(token_ids(F.col("text"), tokenizer), F.unhex(F.lit(end))).alias("ids"))
-        .withColumn("doc_tokens", (F.octet_length("ids") / 4).cast("long")))
+        .withColumn("doc_tokens", (F.octet_length("ids") / 4).cast("long")), compression="zstd")
 
     totals = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     share = F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0)))
     for name, wanted in (targets or {}).items():
         share = F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(float(wanted))).otherwise(share)
-    quanta = stored(totals.select(F.col("source").alias("_queue"), (share * window).alias("quantum"),
-                                  F.greatest(F.least(F.lit(window), F.floor(share * window)),
-                                             F.lit(min(window, SMALLEST_PACKET))).alias("cut")))
-    packets = (tokens.join(quanta, F.col("source").eqNullSafe(F.col("_queue")))
-               .select("row", "source", "doc_tokens", F.shiftright("row", 33).alias("part"), "quantum", "cut",
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.col("cut"))).alias("from"))
-               .withColumn("size", F.least("cut", F.col("doc_tokens") - F.col("from"))))
-    queued = running_start(packets, ["source"], "part", ["row", "from"], "size")
-    rounds = queued.withColumn("round", F.ceil((F.col("start") + F.col("size")) / F.col("quantum") - 1e-9))
+    # Sources with few tokens a window save them up, so that they don't fall to crumbs.
+    every = F.ceil(LEAST_SHARE / share)
+    quanta = stored(totals.select(F.col("source").alias("_queue"), every.alias("every"),
+                                  (share * window * every).alias("quantum")))
+    queued = running_start(tokens.select("row", "source", "doc_tokens", F.shiftright("row", 33).alias("part")),
+                           ["source"], "part", ["row"], "doc_tokens")
+    # A queue is cut at whole multiples of what it sends in a round, so documents are cut only where a round ends.
+    due = lambda turn: F.ceil(turn * F.col("quantum")).cast("long")
+    end = F.col("start") + F.col("doc_tokens")
+    first, last = (F.floor(p / F.col("quantum")).cast("long") for p in (F.col("start"), end - 1))
+    rounds = (queued.join(quanta, F.col("source").eqNullSafe(F.col("_queue")))
+              .withColumn("turn", F.explode(F.sequence(first - 1, last + 1)))
+              .withColumn("from", F.greatest(F.col("start"), due(F.col("turn"))) - F.col("start"))
+              .withColumn("size", F.least(end, due(F.col("turn") + 1)) - F.col("start") - F.col("from")).where("size > 0")
+              .withColumn("round", F.col("turn") * F.col("every") + F.pmod(F.hash("source"), F.col("every")))
+              .select("round", "source", "row", "from", "size"))
 
     order = ["round", "source", "row", "from"]
     served = stored(rounds.select(*order, "size").repartitionByRange(*order)
@@ -81,14 +90,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
     pieces = (placed.withColumn("sequence_id", F.explode(F.sequence(
                   F.floor(F.col("start") / window), F.floor(last / window))))
               .withColumn("at", F.greatest("start", F.col("sequence_id") * window))
-              .select("row", "from", "sequence_id",
+              .select("row", "sequence_id",
                       (F.col("at") - F.col("sequence_id") * window).alias("offset"),
-                      (F.col("at") - F.col("start")).alias("inside"),
+                      (F.col("from") + F.col("at") - F.col("start")).alias("start"),
                       (F.least(last + 1, (F.col("sequence_id") + 1) * window) - F.col("at")).alias("length")))
-    part = lambda ids, start, length: F.substring(F.col(ids), (start * 4 + 1).cast("int"), (length * 4).cast("int"))
-    slices = (tokens.join(quanta, F.col("source").eqNullSafe(F.col("_queue")))
-              .withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.col("cut"))))
-              .select("row", "from", "doc_id", "source", "doc_tokens", part("ids", F.col("from"), F.col("cut")).alias("ids")))
-    return pieces.join(slices, ["row", "from"]).select(
-        "doc_id", "source", (F.col("from") + F.col("inside")).alias("start"), "length",
-        F.crc32(part("ids", F.col("inside"), F.col("length"))).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    ids = F.substring(F.col("ids"), (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
+    return pieces.join(tokens, "row").select(
+        "doc_id", "source", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -136,4 +136,4 @@ def test_every_window_keeps_to_the_mixture_with_long_documents(spark):
     assert len(pieces.groupby("sequence_id")) == 10 and pieces["length"].sum() == 10_000
     filled = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
     for source, share in (("a", 500), ("b", 300), ("c", 200)):
-        assert filled[source].iloc[:-1].between(share * 0.6, share * 1.4).all(), filled
+        assert filled[source].between(share - 1, share + 1).all()
