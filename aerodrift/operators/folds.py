@@ -35,8 +35,14 @@ def fleet_time_series_folds(sessions: DataFrame, splits: int = 5) -> DataFrame:
     Every aircraft takes part, whatever its number of sessions.  The
     fleet-wide position comes from global_positions, so no task holds the
     whole session table.
+
+    A session's label may look at days after it.  Where `sessions` says in
+    `settled_ts` when its features and label are settled, a fold trains only on
+    sessions settled before its test period starts, so that nothing recorded
+    later reaches its training rows.
     """
-    s = global_positions(sessions.select("asset_id", "session_id", "mid_ts"),
+    known = ["settled_ts"] if "settled_ts" in sessions.columns else []
+    s = global_positions(sessions.select("asset_id", "session_id", "mid_ts", *known),
                          ["mid_ts", "asset_id", "session_id"])
     s = s.where(F.col("_n") >= splits + 1)
     t = F.floor(F.col("_n") / (splits + 1))
@@ -44,8 +50,16 @@ def fleet_time_series_folds(sessions: DataFrame, splits: int = 5) -> DataFrame:
     start = F.col("_n") - (splits - F.col("fold")) * t
     role = (F.when(F.col("_pos") < start, F.lit("train"))
             .when(F.col("_pos") < start + t, F.lit("test")))
-    return (s.withColumn("role", role).where(F.col("role").isNotNull())
-            .select("asset_id", F.col("fold").cast("int").alias("fold"), "session_id", "role"))
+    s = s.withColumn("role", role).withColumn("fold", F.col("fold").cast("int")).where(F.col("role").isNotNull())
+    if known:
+        s = (s.join(F.broadcast(period_starts(s)), "fold")
+             .where((F.col("role") == "test") | (F.col("settled_ts") < F.col("test_start"))))
+    return s.select("asset_id", "fold", "session_id", "role")
+
+
+def period_starts(sessions: DataFrame) -> DataFrame:
+    """fold and test_start, the earliest midpoint of its test sessions: one row per fold."""
+    return sessions.where(F.col("role") == "test").groupBy("fold").agg(F.min("mid_ts").alias("test_start"))
 
 
 def standardize(features: DataFrame, folds: DataFrame, names: list[str],

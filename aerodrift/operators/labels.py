@@ -11,20 +11,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 from aerodrift.functions.timecols import SECONDS_PER_DAY, add_seconds
+from aerodrift.session import materialize
 
 KEYS = ["asset_id", "session_id"]
+#: Values that asset_percentile counts one by one, and the steps of its histograms.
+MOST_COUNTED = 10_000
+STEPS = 100
 
 
-def asset_percentile(timeline: DataFrame, p: float = 0.8) -> DataFrame:
+def asset_percentile(timeline: DataFrame, p: float = 0.8, keys: tuple[str, ...] = ("asset_id",)) -> DataFrame:
     """Exact p-quantile (linear interpolation) of each asset's values, and n.
 
-    Spark's exact percentile keeps one count per distinct value and merges
-    partial maps, so a large asset costs memory in its distinct values only.
+    Only values in a range around the quantile are counted one by one.  While
+    that range holds more than MOST_COUNTED of them, an equal-depth histogram of
+    it gives a range a fraction as deep.  So an asset costs a fixed amount of
+    memory, however many values it has and however they are spread.
     """
-    return (timeline.groupBy("asset_id")
-            .agg(F.percentile("value", p).alias("value"), F.count(F.lit(1)).alias("n")))
+    keys = list(keys)
+    rows = materialize(timeline.select(*keys, "value"))
+    place = p * (F.col("_inside") - 1)
+    spans = materialize(
+        rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count("value").alias("_inside"),
+                                F.min("value").alias("lo"), F.max("value").alias("hi"))
+        .withColumns({"_low": F.floor(place), "_high": F.ceil(place), "_share": place - F.floor(place),
+                      "_below": F.lit(0).cast("long"), "_between": F.col("_inside")}))
+    while not spans.where(F.col("_between") > MOST_COUNTED).isEmpty():
+        spans = materialize(_narrowed(rows, spans, keys))
+    ranked = Window.partitionBy(*keys).orderBy("value")
+    counted = (rows.join(spans.drop("n"), keys).where(F.col("value").between(F.col("lo"), F.col("hi")))
+               .groupBy(*keys, "value", "_low", "_high", "_below").agg(F.count(F.lit(1)).alias("_rows"))
+               .withColumn("_up_to", F.col("_below") + F.sum("_rows").over(ranked)))
+    at = lambda rank: F.min(F.when(F.col("_up_to") > F.col(rank), F.col("value")))
+    found = counted.groupBy(*keys).agg(at("_low").alias("_v"), at("_high").alias("_w"))
+    return (spans.join(found, keys, "left")
+            .select(*keys, (F.col("_v") + F.col("_share") * (F.col("_w") - F.col("_v"))).alias("value"), "n"))
+
+
+def _narrowed(rows: DataFrame, spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Each range that is too deep cut to the histogram steps around its ranks, and counted anew."""
+    wide = rows.join(spans.where(F.col("_between") > MOST_COUNTED).select(*keys, "lo", "hi"), keys)
+    steps = wide.where(F.col("value").between(F.col("lo"), F.col("hi"))).groupBy(*keys).agg(
+        F.percentile_approx("value", [k / STEPS for k in range(STEPS + 1)], 10 * STEPS).alias("_steps"))
+    # One step further out on both sides allows for the histogram's error, a tenth of a step.
+    step = lambda rank: (F.col(rank) - F.col("_below")) / F.col("_inside") * STEPS
+    first, last = F.floor(step("_low")).cast("int") - 1, F.ceil(step("_high")).cast("int") + 1
+    cut = spans.join(steps, keys, "left").withColumns({
+        "lo": F.when(F.col("_steps").isNull() | (first <= 0), F.col("lo")).otherwise(F.get("_steps", first)),
+        "hi": F.when(F.col("_steps").isNull() | (last >= STEPS), F.col("hi")).otherwise(F.get("_steps", last))})
+    # Frequent values at both ends can keep a range as it is; what lies between them is then counted as it is.
+    cut = cut.join(spans.select(*keys, F.col("lo").alias("_lo"), F.col("hi").alias("_hi")), keys)
+    cut = cut.withColumn("_stays", (F.col("lo") == F.col("_lo")) & (F.col("hi") == F.col("_hi")))
+    cut = cut.drop("_steps", "_below", "_inside", "_between", "_lo", "_hi")
+    value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
+    counts = rows.join(cut.select(*keys, "lo", "hi"), keys).groupBy(*keys).agg(
+        F.count_if(value < lo).alias("_below"), F.count_if(value.between(lo, hi)).alias("_inside"),
+        F.count_if((value > lo) & (value < hi)).alias("_between"))
+    return (cut.join(counts, keys, "left")
+            .withColumn("_between", F.when(F.col("_stays"), 0).otherwise(F.col("_between"))).select(spans.columns))
 
 
 def approx_asset_percentile(timeline: DataFrame, p: float = 0.8, accuracy: int = 10_000) -> DataFrame:

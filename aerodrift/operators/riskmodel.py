@@ -1,10 +1,11 @@
 """The early-warning classifier: a feed-forward network on session features.
 
 MLlib's MultilayerPerceptronClassifier keeps the layer sizes (inputs, two
-hidden layers, two outputs).  Class weights are applied by repeating the
-positive training rows, and training stops early: the network is fitted in
-rounds, each continuing from the previous weights, and the round with the
-best validation recall is kept until `patience` rounds pass without gain.
+hidden layers, two outputs).  Class weights are applied by thinning the
+negative training rows, and training stops early: the network is fitted in
+rounds, each continuing from the previous weights with other negatives, and the
+round with the best validation recall is kept until `patience` rounds pass
+without gain.
 """
 
 from __future__ import annotations
@@ -35,10 +36,15 @@ class RiskModelSpec:
     iterations_per_round: int = 15
 
 
-def weighted(train: DataFrame, label: str, weight: int) -> DataFrame:
-    """Repeat each positive row `weight` times (integer class weight)."""
-    reps = F.when(F.col(label) == 1, F.lit(weight)).otherwise(F.lit(1))
-    return train.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), reps))).drop("_rep")
+def thinned(train: DataFrame, label: str, weight: int, turn: int) -> DataFrame:
+    """All positive rows and about one in `weight` of the others, a different share in each turn.
+
+    That weighs positives as a class weight does, with fewer rows instead of
+    more.  The share follows from the session's key, so a repeated task keeps
+    the same rows.
+    """
+    drawn = F.pmod(F.xxhash64("asset_id", "session_id"), F.lit(weight)) == turn % weight
+    return train.where((F.col(label) == 1) | drawn)
 
 
 def positive_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -50,8 +56,8 @@ def fit_network(train: DataFrame, validation: DataFrame, features: list[str], la
     """Fit in rounds; returns (best model, its round, its validation recall)."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     layers = [len(features), *spec.hidden, 2]
-    data = weighted(train, label, spec.positive_weight).withColumn(label, F.col(label).cast("double"))
-    data = assembler.transform(data).select("features", label)
+    data = assembler.transform(train.withColumn(label, F.col(label).cast("double")))
+    data = data.select("asset_id", "session_id", "features", label)
     # Each L-BFGS iteration is one Spark job over these partitions: size them
     # by rows, so small session tables do not pay per-task overhead and large
     # ones still spread over the cluster.
@@ -64,7 +70,8 @@ def fit_network(train: DataFrame, validation: DataFrame, features: list[str], la
                                              blockSize=128)
         if weights is not None:
             mlp.setInitialWeights(weights)
-        net = mlp.fit(data)
+        part = thinned(data, label, spec.positive_weight, rnd)
+        net = mlp.fit(data if part.where(F.col(label) == 0).isEmpty() else part)
         weights = net.weights
         model = PipelineModel(stages=[assembler, net])
         recall = classification_metrics(positive_probability(model, validation), label).first()["recall"]
@@ -83,10 +90,11 @@ def train_folds(scaled: DataFrame, labels: DataFrame, features: list[str], spec:
     """Fit one network per fold; returns (metrics DataFrame, {fold: model}).
 
     `scaled` has one row per (asset_id, fold, session_id) with role and the
-    z_ features; labels are joined on (asset_id, session_id).
+    z_ features; labels are joined on (asset_id, session_id), and on fold and
+    role where they have them.
     """
-    data = scaled.join(labels.select("asset_id", "session_id", "label"),
-                       ["asset_id", "session_id"])
+    keys = [c for c in ("asset_id", "session_id", "fold", "role") if c in labels.columns]
+    data = scaled.join(labels.select(*keys, "label"), keys)
     data = data.repartition(max(1, -(-data.count() // ROWS_PER_PARTITION))).persist()
     zcols = [f"z_{c}" for c in features]
 

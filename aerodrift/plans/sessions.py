@@ -18,6 +18,7 @@ from aerodrift.operators import features as feat
 from aerodrift.operators import folds as fo
 from aerodrift.operators import forecast as fc
 from aerodrift.operators import labels as lab
+from aerodrift.operators.horizon import FUTURE, PAST
 from aerodrift.operators.horizon import horizon_stats as build_horizons
 from aerodrift.operators.sessions import SessionIndex, build_sessions, session_summary
 from aerodrift.plans.flights import timeline_of
@@ -42,7 +43,7 @@ class SessionJob:
             self.timeline = self.timeline.where(F.col("ts") < F.lit(until).cast("timestamp_ntz"))
         self.index: SessionIndex = build_sessions(self.timeline, gap_hours, min_rows)
         self._basic: dict[int, DataFrame] = {}
-        self._horizons: DataFrame | None = None
+        self._horizons: dict[tuple, DataFrame] = {}
 
     def basic(self, tail_rows: int = 1) -> DataFrame:
         """Basic features, built once per job (one row per session, so cheap to keep)."""
@@ -50,21 +51,24 @@ class SessionJob:
             self._basic[tail_rows] = materialize(feat.basic_features(self.index, tail_rows))
         return self._basic[tail_rows]
 
-    def horizons(self, sessions: DataFrame | None = None) -> DataFrame:
-        if sessions is not None:
-            return build_horizons(self.index, sessions)
-        if self._horizons is None:
-            self._horizons = materialize(build_horizons(self.index, self.basic()))
-        return self._horizons
+    def horizons(self, wanted: tuple = (FUTURE, PAST)) -> DataFrame:
+        if wanted not in self._horizons:
+            self._horizons[wanted] = materialize(build_horizons(self.index, self.basic(), wanted))
+        return self._horizons[wanted]
 
     def percentile(self, p: float) -> DataFrame:
-        return lab.asset_percentile(self.timeline, p)
+        return lab.asset_percentile(self.index.samples, p)
 
-    def future_labels(self) -> DataFrame:
-        return lab.label_future_volatility(self.basic(), self.horizons(), self.percentile(0.8))
+    def percentile_before(self, p: float, starts: DataFrame) -> DataFrame:
+        """Each aircraft's p-quantile of the samples before each test period (fold, test_start)."""
+        earlier = self.index.samples.join(F.broadcast(starts), F.col("ts") < F.col("test_start"))
+        return lab.asset_percentile(earlier, p, ("asset_id", "fold"))
 
-    def two_sided_labels(self) -> DataFrame:
-        return lab.label_two_sided(self.basic(), self.horizons(), self.percentile(0.75))
+    def future_labels(self, percentile: DataFrame | None = None) -> DataFrame:
+        return lab.label_future_volatility(self.basic(), self.horizons((FUTURE,)), percentile or self.percentile(0.8))
+
+    def two_sided_labels(self, percentile: DataFrame | None = None) -> DataFrame:
+        return lab.label_two_sided(self.basic(), self.horizons(), percentile or self.percentile(0.75))
 
     def alerts(self) -> DataFrame:
         return al.rolling_alert(al.stand_in_risk(self.basic()))
@@ -132,7 +136,7 @@ SELECT * FROM horizons"""
 def horizon_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, spread and first time of samples 4-7 days after and 3-0 days before."""
     job = SessionJob(spark, data_dir)
-    return job.horizons(session_summary(job.index))
+    return build_horizons(job.index, session_summary(job.index))
 
 
 ASSET_PERCENTILE_SQL = f"""WITH {TIMELINE_CTE}, {percentile_cte(0.8, "pct")}

@@ -24,11 +24,13 @@ persisted once and reused by every fold's fit.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerodrift.functions.timecols import add_seconds
 from aerodrift.operators import alerts as al
 from aerodrift.operators import features as feat
 from aerodrift.operators import folds as fo
@@ -37,6 +39,7 @@ from aerodrift.operators import importance as imp
 from aerodrift.operators import labels as lab
 from aerodrift.operators import riskmodel as rm
 from aerodrift.operators import shape
+from aerodrift.operators.horizon import FUTURE
 from aerodrift.operators.sessions import kept_samples
 from aerodrift.plans.sessions import SessionJob
 from aerodrift.session import materialize, scratch_folder
@@ -73,13 +76,60 @@ class WarningRun:
         self.features = materialize(base)
         self.labels = materialize(self._labels(basic))
         # Folds run over the fleet's sessions in time order, so no aircraft drops out.
-        self.folds = materialize(fo.fleet_time_series_folds(self.features))
-        names = self.preset.features
-        self.scaled = fo.standardize(self.features, self.folds, names, by_asset=False)
-        self.metrics, self.models = rm.train_folds(self.scaled, self.labels, names, self.preset.spec)
-        self.best = None if self.metrics.isEmpty() else rm.select_best_fold(self.metrics).first()
+        self.folds = materialize(fo.fleet_time_series_folds(self._settled()))
+        self.scaled = fo.standardize(self.features, self.folds, self.preset.features, by_asset=False)
         self._risk = None
 
+    def _settled(self) -> DataFrame:
+        """The sessions with the time after which nothing changes their features or label."""
+        ahead = 0 if self.preset.labels == "iqr" else FUTURE[2]
+        ends = self.job.index.sessions.select("asset_id", "session_id", "end_ts")
+        return (self.features.select("asset_id", "session_id", "mid_ts").join(ends, ["asset_id", "session_id"])
+                .withColumn("settled_ts", F.greatest("end_ts", add_seconds(F.col("mid_ts"), ahead))))
+
+    @cached_property
+    def fold_labels(self) -> DataFrame:
+        """Labels by fold and role.
+
+        Test sessions keep their labels.  Training sessions are compared with
+        what was known of their aircraft when the test period started.
+        """
+        keys = ["asset_id", "session_id"]
+        rows = self.folds.join(self.labels.select(*keys, "label"), keys)
+        if self.preset.labels == "iqr":
+            return rows
+        label, p = {"future": (self.job.future_labels, 0.8), "two_sided": (self.job.two_sided_labels, 0.75)}[self.preset.labels]
+        starts = materialize(fo.period_starts(self.folds.join(self.features.select(*keys, "mid_ts"), keys)))
+        known = materialize(self.job.percentile_before(p, starts))
+        out = rows.where("role = 'test'")
+        for (fold,) in starts.select("fold").collect():
+            then = label(known.where(F.col("fold") == fold).drop("fold"))
+            trained = self.folds.where((F.col("fold") == fold) & (F.col("role") == "train"))
+            out = out.unionByName(trained.join(then.select(*keys, "label"), keys))
+        return materialize(out)
+
+    @cached_property
+    def _trained(self) -> tuple:
+        return rm.train_folds(self.scaled, self.fold_labels, self.preset.features, self.preset.spec)
+
+    @property
+    def metrics(self) -> DataFrame:
+        return self._trained[0]
+
+    @property
+    def models(self) -> dict:
+        return self._trained[1]
+
+    @cached_property
+    def best(self):
+        """The chosen fold's metrics; None if there are too few sessions to train any."""
+        return rm.select_best_fold(self.metrics).first() if self.models else None
+
+    @property
+    def fold(self):
+        """The chosen fold as a column, null if there is none."""
+        return F.lit(None if self.best is None else int(self.best["fold"])).cast("int")
+
     def _labels(self, basic: DataFrame) -> DataFrame:
         kind = self.preset.labels
         if kind == "future":
@@ -90,9 +140,9 @@ class WarningRun:
         return lab.label_iqr_exceedance(iqr.select("asset_id", "session_id", "iqr"))
 
     def scored(self) -> DataFrame:
-        """Every session scaled with the best fold's scaler and scored."""
+        """Every session scaled with the best fold's scaler and scored; risk 0 if no fold could be trained."""
         if self.best is None:
-            raise ValueError("no fold could be trained: too few sessions")
+            return self.features.withColumn("p", F.lit(0.0))
         names = self.preset.features
         return rm.positive_probability(self.models[int(self.best["fold"])],
                                        fo.apply_scaler(self.features, self.scaler(), names))
@@ -124,6 +174,8 @@ class WarningRun:
 
     def feature_importance(self, repeats: int = 10, seed: int = 42) -> DataFrame:
         """Permutation importance of each feature on the best fold's test rows."""
+        if self.best is None:
+            return self.features.sparkSession.createDataFrame([], "feature string, mda double, mda_sd double, fold int")
         names = self.preset.features
         fold = int(self.best["fold"])
         test = (self.scaled.where((F.col("fold") == fold) & (F.col("role") == "test"))
@@ -191,14 +243,14 @@ def early_warning_g(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = materialize(run.gaussian_windows())
     daily = _daily_array(fc.daily_failure_probability(windows))
     return (windows.drop("lo", "hi").join(daily, "asset_id", "left")
-            .withColumn("preset", F.lit("G")).withColumn("fold", F.lit(int(run.best["fold"]))))
+            .withColumn("preset", F.lit("G")).withColumn("fold", run.fold))
 
 
 def early_warning_w(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset W: first alert and Gaussian window per aircraft."""
     run = WarningRun(spark, data_dir, "W")
     return (run.gaussian_windows().drop("lo", "hi")
-            .withColumn("preset", F.lit("W")).withColumn("fold", F.lit(int(run.best["fold"]))))
+            .withColumn("preset", F.lit("W")).withColumn("fold", run.fold))
 
 
 def early_warning_y1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +266,7 @@ def early_warning_y1(spark: SparkSession, data_dir: str) -> DataFrame:
     out = (counts.join(al.alert_midpoint(alerts, run.labels), "asset_id", "left")
            .join(fc.fixed_fault_window(alerts, "last_session"), "asset_id", "left")
            .join(flagged, "asset_id", "left").join(daily, "asset_id", "left"))
-    return out.withColumn("preset", F.lit("Y1")).withColumn("fold", F.lit(int(run.best["fold"])))
+    return out.withColumn("preset", F.lit("Y1")).withColumn("fold", run.fold)
 
 
 def early_warning_y2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,5 +278,5 @@ def early_warning_y2(spark: SparkSession, data_dir: str) -> DataFrame:
     importance = run.feature_importance().collect()
     ranked = [r["feature"] for r in sorted(importance, key=lambda r: (-r["mda"], r["feature"]))]
     out = counts.join(fc.fixed_fault_window(alerts, "first_alert"), "asset_id", "left")
-    return (out.withColumn("feature_ranking", F.array(*[F.lit(f) for f in ranked]))
-            .withColumn("preset", F.lit("Y2")).withColumn("fold", F.lit(int(run.best["fold"]))))
+    return (out.withColumn("feature_ranking", F.array(*[F.lit(f) for f in ranked]).cast("array<string>"))
+            .withColumn("preset", F.lit("Y2")).withColumn("fold", run.fold))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from aerodrift.functions.indicators import disagreement
 from aerodrift.operators import folds, labels
+from aerodrift.operators.riskmodel import thinned
 from aerodrift.sources.recorder import DECIMAL
 
 DAY = datetime.datetime(2024, 1, 1)
@@ -54,3 +56,25 @@ def test_signed_disagreement_shows_the_low_sensor(spark):
     df = spark.createDataFrame([(200.0, 210.0), (200.0, None), (None, 200.0)], "a double, b double")
     got = [tuple(r) for r in df.select(disagreement("a", "b"), disagreement("a", "b", "none")).collect()]
     assert got == [(-10.0, -10.0), (200.0, None), (None, None)]
+
+
+def test_exact_percentile_of_any_values(spark, monkeypatch):
+    monkeypatch.setattr(labels, "MOST_COUNTED", 300)
+    draw = np.random.default_rng(2)
+    values = {"even": draw.random(5_000), "far apart": np.exp(draw.normal(0, 30, 3_001)), "ties": draw.integers(0, 3, 4_000) * 0.1,
+              "one": np.array([7.5]), "two": np.array([1.0, 2.0]), "same": np.full(2_000, 3.0),
+              "rare between frequent": np.repeat([1.0, 2.0, 3.0], [39_600, 450, 9_950])}
+    rows = spark.createDataFrame([(a, float(v)) for a, some in values.items() for v in some] + [("none", None), ("one", None)],
+                                 "asset_id string, value double")
+    for p in (0.8, 0.0):
+        got = {r["asset_id"]: (r["value"], r["n"]) for r in labels.asset_percentile(rows, p).collect()}
+        assert got.pop("none") == (None, 1) and got.pop("one") == (7.5, 2)
+        for a, (value, n) in got.items():
+            assert n == len(values[a]) and np.isclose(value, np.quantile(values[a], p), rtol=1e-12, atol=0)
+
+
+def test_thinning_keeps_positives_and_gives_every_negative_its_turn(spark):
+    rows = spark.range(1_000).selectExpr("'a' AS asset_id", "id AS session_id", "CAST(id % 100 = 0 AS int) AS label")
+    turns = [thinned(rows, "label", 10, t).collect() for t in range(1, 11)]
+    assert all(sum(r["label"] for r in t) == 10 and 50 < len(t) < 160 for t in turns)
+    assert len({r["session_id"] for t in turns for r in t}) == 1_000
