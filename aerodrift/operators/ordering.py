@@ -10,7 +10,6 @@ data, so its own per-aircraft window stays small.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +49,7 @@ def chunk_offsets(chunks: DataFrame) -> DataFrame:
 
 def with_asset_ordinal(samples: DataFrame, width_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Adds `ord`, the 1-based position of each sample within its aircraft."""
-    s = add_chunk(samples, width_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+    s = materialize(add_chunk(samples, width_seconds))
     offsets = chunk_offsets(s.groupBy("asset_id", "chunk").agg(F.count(F.lit(1)).alias("n")))
     inner = Window.partitionBy("asset_id", "chunk").orderBy(*ORDER_COLS)
     s = s.withColumn("_rn", F.row_number().over(inner))

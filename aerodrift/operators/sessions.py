@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerodrift.functions.timecols import MICROS_PER_SECOND, micros_between, seconds_between
 from aerodrift.operators.ordering import ORDER_COLS, add_chunk, chunk_summary
+from aerodrift.session import materialize
 
 KEYS = ["asset_id", "session_id"]
 
@@ -52,10 +52,8 @@ def build_sessions(timeline: DataFrame, gap_hours: float = 4.0, min_rows: int =
     width = chunk_width(gap_hours)
     gap_us = int(gap_hours * 3600 * MICROS_PER_SECOND)
     # The chunked samples feed both the chunk table and the per-sample join;
-    # persisting them (memory, spilling to disk) reads and parses the
-    # extracts once.  Lost blocks are recomputed from lineage.
-    s = (add_chunk(timeline.select("asset_id", "flight_id", "row_idx", "ts", "value"), width)
-         .persist(StorageLevel.MEMORY_AND_DISK))
+    # storing them reads and parses the extracts once.
+    s = materialize(add_chunk(timeline.select("asset_id", "flight_id", "row_idx", "ts", "value"), width))
     chunks = chunk_summary(s)
     w = Window.partitionBy("asset_id").orderBy("chunk")
     prev_last = F.lag("last_ts").over(w)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: timestamps are naive (timestamp_ntz) and all
 # arithmetic on them is zone-free, but parsing and display use UTC so results
@@ -62,29 +62,23 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new folder name that every executor can reach.
 
     It lies in the configured checkpoint folder.  Without one, a local session
-    uses the machine's temporary folder and a cluster its shared warehouse.
+    uses the machine's temporary folder, and a cluster has no such place.
     """
     base = checkpoint_dir(spark)
     if not base:
-        local = spark.sparkContext.master.startswith("local[") or spark.sparkContext.master == "local"
-        base = tempfile.gettempdir() if local else spark.conf.get("spark.sql.warehouse.dir")
+        master = spark.sparkContext.master
+        if not master.startswith("local[") and master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = tempfile.gettempdir()
     return f"{base.rstrip('/')}/scratch-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Cut a reused table's lineage.
+def materialize(df: DataFrame) -> DataFrame:
+    """df written to the scratch folder and read back, for a table that is read more than once.
 
-    With a checkpoint folder configured (shared storage on a cluster), the
-    table is written there by a reliable checkpoint, so a lost executor does
-    not replay the whole plan.  Without one it is persisted in memory,
-    spilling to disk.
+    Later steps read only the columns they need, and a lost executor reads the
+    files again instead of repeating the work.  Nothing stays cached.
     """
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
+    path = scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

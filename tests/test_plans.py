@@ -41,3 +41,11 @@ def test_longest_cruise_is_found_without_a_join(spark):
                                           "CAST(timestamp_seconds(id) AS timestamp_ntz) AS ts")
     plan = plan_of(longest_phase_run(samples))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_queries_leave_no_cached_table(spark, sf0001):
+    cached = lambda: spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    before = cached()
+    for job in (fl.asset_timeline, se.sessionize, rc.extract_cruise):
+        job(spark, sf0001).count()
+    assert cached() == before
