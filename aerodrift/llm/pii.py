@@ -146,8 +146,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     spans is an array of start, end (code points, end exclusive), kind and
     exact, by start, then kind.  Matches of the exact formats always stay;
-    candidates join them if the trees accept them and they touch no other
-    span.  Null and empty texts have none; repeated rows are alike; other
+    candidates join them if the trees accept them and they don't lie inside
+    another span.  Spans may overlap, as a card number in a key does.  Null and empty texts have none; repeated rows are alike; other
     columns are ignored.
     """
     spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
@@ -163,10 +163,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     wanted = F.coalesce(*[F.when(F.col("kind") == k, F.lit(t)) for k, t in least.items()], F.lit(0.5))
     loose = model.transform(with_features(spans.where("not exact"))).where(_score() >= wanted).select(*spans.columns)
     order = Window.partitionBy("row").orderBy("start", F.desc("exact"), F.desc("end"))
-    earlier, later = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
-    free = ((F.coalesce(F.max("end").over(earlier), F.lit(0)) <= F.col("start"))
-            & F.coalesce(F.min(F.when(F.col("exact"), F.col("start"))).over(later) >= F.col("end"), F.lit(True)))
-    chosen = spans.where("exact").union(loose).withColumn("free", free).where("exact or free")
+    covered = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = spans.where("exact").union(loose).withColumn("covered", covered).where(F.col("exact") | (F.col("covered") < F.col("end")))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     sorted_spans = F.transform(
         F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind", "exact"))),

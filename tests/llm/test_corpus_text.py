@@ -53,6 +53,14 @@ def test_redaction_covers_a_phone_number_inside_an_address(spark):
     assert pii.redact(docs).first()["text"] == "ask <EMAIL> or <EMAIL> now"
 
 
+def test_a_secret_is_redacted_whole_whatever_it_contains(spark):
+    # Made up for the test: no real key.
+    key = "sk_live_4111111111111111abcdEFGHijkl99"
+    (row,) = pii.redact(spark.createDataFrame([(1, f"the key is {key} today")], "doc_id long, text string")).collect()
+    assert not any(part in row["text"] for part in ("sk_live", "4111", "abcd", "kl99"))
+    assert row["text"].startswith("the key is <") and row["text"].endswith("> today")
+
+
 def test_long_and_divided_secrets_are_found_and_paths_are_not(spark):
     # Made up for the test: parts of hashes, not real keys.
     code = base64.b64encode(b"".join(hashlib.sha256(bytes([i])).digest() for i in range(9))).decode()
