@@ -1,9 +1,12 @@
 """Exact token counts at every prefix of a text, and token ids, without re-encoding.
 
-A vocabulary with word-end marks never joins characters across white space, so
-the count at a prefix is the count at the start of its last word plus the count
-of the piece of that word.  Words are encoded once per worker and remembered;
-everything else is addition.
+The encoders read here mark the ends of words, and their tokens never cross a
+piece: a run of letters, a digit, or a run of other signs.  The count at a
+prefix is therefore the count of the whole pieces before it plus that of the
+piece it cuts.  Counts within a piece come from dynamic programming: of all
+tokens that could end a prefix, one alone stands unmerged beside the last token
+of the shorter prefix before it, so a prefix costs a few look-ups, however long
+the piece is.
 """
 
 from __future__ import annotations
@@ -11,144 +14,231 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
-from bisect import bisect_right
-from collections.abc import Callable
+import unicodedata
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, groupby
 
+import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
-#: Bytes of words and ids a worker remembers before it starts afresh, and the longest word it remembers.
-REMEMBERED_BYTES = 48 << 20
-REMEMBERED_WORD = 64
-#: Bytes of an entry besides its word's characters and its ids.
-ENTRY_BYTES = 200
-#: Letters of western European words and the marks that may follow them.  Each
-#: run is one piece for the encoder, whatever stands around it.
-PLAIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,;:!?()%*&$#|\"-]*)")
+#: A worker remembers the counts of this many pieces, of at most so many characters each.
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 1 << 16, 32
+#: The letters, digits and white space of western European texts, and how the encoder cuts such texts.
+LETTERS, DIGITS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+WESTERN_PIECE = re.compile(f"'(?:[stmd]|re|ve|ll)|[{LETTERS}]+|[{DIGITS}]|[^{SPACES}{LETTERS}{DIGITS}]+")
+PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+CLITIC = re.compile("'(?:[stmd]|re|ve|ll)")
+#: Closes a piece where the vocabulary marks the end of a word; white space is in no piece.
+END = b"\n"
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class Remembered(dict):
-    """A dictionary that computes missing values, keeps those of short words and starts afresh when full."""
+def byte_signs() -> dict[str, int]:
+    """The sign that stands for each byte in the vocabulary: printable bytes themselves, others from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self.compute, self.size = compute, 0
 
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
-        if len(key) > REMEMBERED_WORD:
-            return value
-        if self.size >= REMEMBERED_BYTES:
-            self.clear()
-            self.size = 0
-        self.size += ENTRY_BYTES + len(value) + 4 * len(key)
-        self[key] = value
-        return value
-
-
-class WordEncoder:
-    """Token ids of words, as little-endian unsigned 32-bit numbers."""
+class Vocabulary:
+    """A vocabulary with word ends, read from a tokenizer's file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             config = json.load(f)
-        marked = config["model"].get("end_of_word_suffix")
-        special = config.get("added_tokens", [])
-        if not marked or any(t["lstrip"] or t["rstrip"] or len(t["content"].split()) != 1 for t in special):
-            raise ValueError(f"{path}: tokens may span white space, so words can't be encoded alone")
+        model, special = config["model"], [t["content"] for t in config.get("added_tokens", [])]
+        suffix = model.get("end_of_word_suffix")
+        if not suffix or PIECE_PATTERN not in json.dumps(config["pre_tokenizer"]).replace("\\\\", "\\"):
+            raise ValueError(f"{path}: only vocabularies with word ends and the piece pattern {PIECE_PATTERN} can be read")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.bytes_as_text = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words = Remembered(self._word)
-        self.pieces = Remembered(self._piece)
-
-    def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _word(self, word: str) -> bytes:
-        plain = PLAIN_WORD.fullmatch(word)
-        if plain:
-            return self.pieces[plain[1].lower()] + (self.pieces[plain[2]] if plain[2] else b"")
-        return pack_ids(self.encode(word))
-
-    def _piece(self, piece: str) -> bytes:
-        """Ids of one piece, past the normalizer and splitter that leave it as it is."""
-        ((text, _),) = self.bytes_as_text.pre_tokenize_str(piece)
-        return pack_ids([t.id for t in self.tokenizer.model.tokenize(text)])
+        self.special = special
+        self.splitter = Split(Regex(PIECE_PATTERN), "removed", invert=True)
+        #: Characters and strings that WESTERN_PIECE doesn't cut as the encoder does.
+        self.odd = re.compile("|".join(["[^\x00-\xff]", *map(re.escape, special)]))
+
+        sign = byte_signs()
+        ids = {}
+        for token, i in model["vocab"].items():
+            inner = token.removesuffix(suffix)
+            ids[bytes(map(sign.__getitem__, inner)) + END * (inner != token)] = i
+        self.fast = tiktoken.Encoding("words", pat_str=r"[^\n]*\n", mergeable_ranks=ids, special_tokens={})
+
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        vocab = model["vocab"]
+        #: When a pair of tokens merges, and what each merged token was made of and when.
+        self.merge_time = {(vocab[a], vocab[b]): n for n, (a, b) in enumerate(pairs)}
+        self.made = {vocab[a + b]: (n, vocab[a], vocab[b]) for n, (a, b) in enumerate(pairs)}
+        #: The token inside a word and the token ending one for each string of bytes that ends some token.
+        self.endings: dict[bytes, tuple[int, int]] = {}
+        for token in ids:
+            body = token.removesuffix(END)
+            for k in range(len(body)):
+                self.endings.setdefault(body[k:], (ids.get(body[k:], -1), ids.get(body[k:] + END, -1)))
+        #: Which tokens end a piece.
+        self.final = np.zeros(max(*ids.values(), self.tokenizer.get_vocab_size()) + 1, bool)
+        self.final[[i for token, i in ids.items() if token.endswith(END)]] = True
+        self.stand_apart = lru_cache(1 << 17)(self._stand_apart)
+        self._remembered = lru_cache(REMEMBERED_PIECES)(self._counts)
+
+    def _stand_apart(self, left: int, right: int) -> bool:
+        """Whether merging leaves two tokens side by side.
+
+        Takes their merges back, latest first, and looks for two neighbours
+        across the border that would have merged with each other before.
+        """
+        limit = len(self.merge_time)
+        while True:
+            if self.merge_time.get((left, right), limit) < limit:
+                return False
+            left_time, _, left_end = self.made.get(left, (-1, 0, 0))
+            right_time, right_start, _ = self.made.get(right, (-1, 0, 0))
+            if left_time < 0 and right_time < 0:
+                return True
+            if left_time > right_time:
+                limit, left = left_time, left_end
+            else:  # of equal merges the left one comes first, so one across the border precedes this one
+                limit, right = right_time + 1, right_start
+
+    def counts(self, piece: str) -> list[int]:
+        """Token counts of the piece's prefixes of 1, 2, ... code points."""
+        return (self._remembered if len(piece) <= REMEMBERED_LENGTH else self._counts)(piece)
+
+    def _counts(self, piece: str) -> list[int]:
+        if CLITIC.fullmatch(piece):  # cut short, it is an apostrophe and a letter
+            return [1, 2][:len(piece) - 1] + [len(self.fast.encode(piece + "\n"))]
+        data = piece.encode()
+        last, inside, counts = [-1], [0], []
+        for end in range(1, len(data) + 1):
+            token, count, whole = -1, 0, 0
+            for start in range(end - 1, -1, -1):
+                found = self.endings.get(data[start:end])
+                if found is None:
+                    break
+                inner, final = found
+                if inner >= 0 and token < 0 and (start == 0 or self.stand_apart(last[start], inner)):
+                    token, count = inner, inside[start] + 1
+                if final >= 0 and not whole and (start == 0 or self.stand_apart(last[start], final)):
+                    whole = inside[start] + 1
+                if whole and token >= 0:
+                    break
+            last.append(token)
+            inside.append(count)
+            if end == len(data) or data[end] & 0xC0 != 0x80:
+                counts.append(whole)
+        return counts
+
+    def runs(self, text: str) -> list[tuple[str, bool]]:
+        """The text cut at blanks into runs of western words and of others, which are marked True."""
+        if not self.odd.search(text):
+            return [(text, False)]
+        words = text.replace("\n", " ").split(" ")
+        return [(" ".join(run), odd) for odd, run in groupby(words, lambda w: self.odd.search(w) is not None)]
+
+    def run_ids(self, run: str, odd: bool) -> np.ndarray:
+        if odd:
+            return np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4")
+        pieces = WESTERN_PIECE.findall(run.lower())
+        return self.fast.encode_to_numpy("\n".join([*pieces, ""])).astype("<u4", copy=False) if pieces else np.empty(0, "<u4")
 
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, split_words(text)))
+        """The text's token ids as little-endian unsigned 32-bit numbers."""
+        return b"".join(self.run_ids(*run).tobytes() for run in self.runs(text))
+
+    def odd_pieces(self, run: str) -> Iterator[tuple[int, list[int]]]:
+        """Where each piece starts, and the counts at its prefixes."""
+        start = 0
+        for word in run.split(" "):
+            plain = self.tokenizer.normalizer.normalize_str(word)
+            if (len(plain) == len(word) and unicodedata.is_normalized("NFC", word)
+                    and not any(s in word for s in self.special)):
+                for piece, (at, _) in self.splitter.pre_tokenize_str(plain):
+                    yield start + at, self.counts(piece)
+            else:  # Combining characters and special strings: prefixes differ in more than their end.
+                yield start, [len(self.run_ids(word[:n], True)) for n in range(1, len(word) + 1)]
+            start += len(word) + 1
+
 
+@lru_cache(maxsize=2)
+def vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
 
-def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
 
+class RunCounts:
+    """Token counts at the prefixes of one run: stored where pieces start, and worked out within those asked for."""
 
-def split_words(text: str) -> list[str]:
-    """The text's words in order; rarer white space stays inside them, which the encoder splits."""
-    return text.replace("\n", " ").split(" ")
+    def __init__(self, run: str, odd: bool, ids: np.ndarray, words: Vocabulary):
+        if odd:
+            pieces = list(words.odd_pieces(run))
+            self.before = [0, *accumulate(counts[-1] for _, counts in pieces)]
+            self.counts = lambda k: pieces[k][1]
+        else:
+            pieces = [(m.start(), m[0]) for m in WESTERN_PIECE.finditer(run.lower())]
+            self.before = [0, *(np.flatnonzero(words.final[ids]) + 1).tolist()]
+            self.counts = lambda k: words.counts(pieces[k][1])
+        self.starts = [start for start, _ in pieces]
 
+    def at(self, end: int) -> int:
+        k = bisect_left(self.starts, end) - 1
+        if k < 0:
+            return 0
+        counts = self.counts(k)
+        return self.before[k] + counts[min(end - self.starts[k], len(counts)) - 1]
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+    def longest_within(self, budget: int) -> int:
+        # Every piece has a token, so no prefix that ends past this one fits.
+        k = bisect_right(self.before, budget) - 1
+        counts = self.counts(k)
+        return self.starts[k] + next((n for n in range(len(counts), 0, -1) if self.before[k] + counts[n - 1] <= budget), 0)
 
 
 class PrefixCounts:
-    """Token counts at every prefix of one text."""
+    """Token counts at every prefix of one text, which is encoded once."""
 
-    def __init__(self, text: str, words: WordEncoder):
-        self.text, self.words = text, words.words
-        pieces = split_words(text)
-        self._bytes = [0, *accumulate(map(len, map(words.words.__getitem__, pieces)))]
-        self._pieces, self._starts = pieces, None
+    def __init__(self, text: str, words: Vocabulary):
+        self.length, self.words, self.runs = len(text), words, words.runs(text)
+        self.ids = [words.run_ids(*run) for run in self.runs]
+        self.before = [0, *accumulate(map(len, self.ids))]
+        self.starts = [0, *accumulate(len(run) + 1 for run, _ in self.runs)][:-1]
+        self.run = lru_cache(None)(lambda k: RunCounts(*self.runs[k], self.ids[k], words))
 
     @property
     def total(self) -> int:
-        return self._bytes[-1] // 4
-
-    @property
-    def starts(self) -> list[int]:
-        """Where each word starts, in code points."""
-        if self._starts is None:
-            self._starts = [0, *accumulate(len(w) + 1 for w in self._pieces)][:-1]
-        return self._starts
+        return self.before[-1]
 
     def at(self, end: int) -> int:
         """Exact token count of text[:end]."""
         k = bisect_right(self.starts, end) - 1
-        return (self._bytes[k] + len(self.words[self._pieces[k][:end - self.starts[k]]])) // 4
+        return self.before[k] + self.run(k).at(end - self.starts[k])
 
     def longest_within(self, budget: int) -> int:
         """Length in code points of the longest prefix of at most `budget` tokens."""
         if self.total <= budget:
-            return len(self.text)
-        k = bisect_right(self._bytes, budget * 4) - 1
-        start, word = self.starts[k], self._pieces[k]
-        return next(start + n for n in range(len(word), -1, -1)
-                    if self._bytes[k] + len(self.words[word[:n]]) <= budget * 4)
+            return self.length
+        k = bisect_right(self.before, budget) - 1
+        return self.starts[k] + self.run(k).longest_within(budget - self.before[k])
 
     def table(self) -> list[int]:
         """The counts at prefixes of 0, 1, ... len(text) code points."""
-        return [self.at(n) for n in range(len(self.text) + 1)]
+        return [self.at(n) for n in range(self.length + 1)]
 
 
 def token_ids(text: Column, tokenizer: str) -> Column:
     """The token ids of each text as little-endian unsigned 32-bit numbers; none for null."""
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        words = encoder(tokenizer)
+        words = vocabulary(tokenizer)
         return pd.Series([words.ids(t) if t else b"" for t in texts], dtype=object)
     return encode(text)
 
@@ -164,7 +254,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, budget: int, prefixes: bool =
 
     @F.pandas_udf(kind)
     def count(texts: pd.Series) -> pd.DataFrame:
-        words = encoder(tokenizer)
+        words = vocabulary(tokenizer)
         rows = []
         for t in texts:
             p = PrefixCounts(t or "", words)

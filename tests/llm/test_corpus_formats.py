@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+import random
 import struct
+import time
 import zipfile
 import zlib
 
@@ -31,6 +33,29 @@ def test_prefix_counts_equal_the_tokenizer_at_every_prefix(spark, ids):
         assert r["fit_chars"] == max(n for n, c in enumerate(counts) if c <= 20)
 
 
+def test_prefix_counts_of_mixed_scripts_and_signs_equal_the_tokenizer(ids):
+    words = tokens.vocabulary(tokens.default_tokenizer())
+    pick = random.Random(5)
+    signs = ["abcdeth ", "thein's!?", "ACGT", "01aé÷×ß ", "".join(map(chr, range(256))), "日本語のaé ", "😂🇺🇸!", "e\u0301İΣς "]
+    texts = ["".join(pick.choices(s, k=50)) for s in signs for _ in range(15)]
+    for text in [*texts, "they'll've 'r 'lland", "a!<|endoftext|>?<|startoftext|b"]:
+        counts, want = tokens.PrefixCounts(text, words), [len(ids(text[:n])) for n in range(len(text) + 1)]
+        assert counts.table() == want
+        assert [counts.longest_within(b) for b in range(want[-1])] == [
+            max(n for n, c in enumerate(want) if c <= b) for b in range(want[-1])]
+        assert words.ids(text) == struct.pack(f"<{want[-1]}I", *ids(text))
+
+
+@pytest.mark.parametrize("signs", ["ACGT", "日本語の", "=-_"])
+def test_long_texts_without_spaces_are_counted_at_once(ids, signs):
+    text = "".join(random.Random(7).choices(signs, k=100_000))
+    started = time.monotonic()
+    counts = tokens.PrefixCounts(text, tokens.vocabulary(tokens.default_tokenizer()))
+    end = counts.longest_within(2048)
+    assert time.monotonic() - started < 30
+    assert counts.total == len(ids(text)) and len(ids(text[:end])) <= 2048 < len(ids(text[:end + 1]))
+
+
 @pytest.mark.parametrize("targets", [None, {"a": 0.9, None: 0.1}])
 def test_packing_keeps_every_token_once(spark, ids, targets):
     rows = [(i % 9, TEXTS[i % len(TEXTS)], ["a", "a", "b", None][i % 4], "clash") for i in range(60)]
