@@ -17,7 +17,7 @@ import re
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -50,33 +50,19 @@ def byte_signs() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class Vocabulary:
-    """A vocabulary with word ends, read from a tokenizer's file."""
+def ids_by_bytes(model: dict) -> dict[bytes, int]:
+    """Token ids by the bytes they stand for, closed by END where they end a word."""
+    sign, suffix = byte_signs(), model["end_of_word_suffix"]
+    inner = {token: token.removesuffix(suffix) for token in model["vocab"]}
+    return {bytes(map(sign.__getitem__, inner[t])) + END * (inner[t] != t): i for t, i in model["vocab"].items()}
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            config = json.load(f)
-        model, special = config["model"], [t["content"] for t in config.get("added_tokens", [])]
-        suffix = model.get("end_of_word_suffix")
-        if not suffix or PIECE_PATTERN not in json.dumps(config["pre_tokenizer"]).replace("\\\\", "\\"):
-            raise ValueError(f"{path}: only vocabularies with word ends and the piece pattern {PIECE_PATTERN} can be read")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = special
-        self.splitter = Split(Regex(PIECE_PATTERN), "removed", invert=True)
-        #: Characters and strings that WESTERN_PIECE doesn't cut as the encoder does.
-        self.odd = re.compile("|".join(["[^\x00-\xff]", *map(re.escape, special)]))
 
-        sign = byte_signs()
-        ids = {}
-        for token, i in model["vocab"].items():
-            inner = token.removesuffix(suffix)
-            ids[bytes(map(sign.__getitem__, inner)) + END * (inner != token)] = i
-        self.fast = tiktoken.Encoding("words", pat_str=r"[^\n]*\n", mergeable_ranks=ids, special_tokens={})
+class PiecePrefixes:
+    """Token counts at the prefixes of pieces, by dynamic programming over a vocabulary's merges."""
 
+    def __init__(self, model: dict):
+        vocab, ids = model["vocab"], ids_by_bytes(model)
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        vocab = model["vocab"]
         #: When a pair of tokens merges, and what each merged token was made of and when.
         self.merge_time = {(vocab[a], vocab[b]): n for n, (a, b) in enumerate(pairs)}
         self.made = {vocab[a + b]: (n, vocab[a], vocab[b]) for n, (a, b) in enumerate(pairs)}
@@ -86,9 +72,6 @@ class Vocabulary:
             body = token.removesuffix(END)
             for k in range(len(body)):
                 self.endings.setdefault(body[k:], (ids.get(body[k:], -1), ids.get(body[k:] + END, -1)))
-        #: Which tokens end a piece.
-        self.final = np.zeros(max(*ids.values(), self.tokenizer.get_vocab_size()) + 1, bool)
-        self.final[[i for token, i in ids.items() if token.endswith(END)]] = True
         self.stand_apart = lru_cache(1 << 17)(self._stand_apart)
         self._remembered = lru_cache(REMEMBERED_PIECES)(self._counts)
 
@@ -117,7 +100,10 @@ class Vocabulary:
 
     def _counts(self, piece: str) -> list[int]:
         if CLITIC.fullmatch(piece):  # cut short, it is an apostrophe and a letter
-            return [1, 2][:len(piece) - 1] + [len(self.fast.encode(piece + "\n"))]
+            return [1, 2][:len(piece) - 1] + [self._piece_counts(piece)[-1]]
+        return self._piece_counts(piece)
+
+    def _piece_counts(self, piece: str) -> list[int]:
         data = piece.encode()
         last, inside, counts = [-1], [0], []
         for end in range(1, len(data) + 1):
@@ -139,6 +125,38 @@ class Vocabulary:
                 counts.append(whole)
         return counts
 
+
+class Vocabulary:
+    """A vocabulary with word ends, read from a tokenizer's file."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            config = json.load(f)
+        self.path, model, special = path, config["model"], [t["content"] for t in config.get("added_tokens", [])]
+        suffix = model.get("end_of_word_suffix")
+        if not suffix or PIECE_PATTERN not in json.dumps(config["pre_tokenizer"]).replace("\\\\", "\\"):
+            raise ValueError(f"{path}: only vocabularies with word ends and the piece pattern {PIECE_PATTERN} can be read")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = special
+        self.splitter = Split(Regex(PIECE_PATTERN), "removed", invert=True)
+        #: Characters and strings that WESTERN_PIECE doesn't cut as the encoder does.
+        self.odd = re.compile("|".join(["[^\x00-\xff]", *map(re.escape, special)]))
+
+        ids = ids_by_bytes(model)
+        self.fast = tiktoken.Encoding("words", pat_str=r"[^\n]*\n", mergeable_ranks=ids, special_tokens={})
+
+        #: Which tokens end a piece.
+        self.final = np.zeros(max(*ids.values(), self.tokenizer.get_vocab_size()) + 1, bool)
+        self.final[[i for token, i in ids.items() if token.endswith(END)]] = True
+
+    @cached_property
+    def prefixes(self) -> PiecePrefixes:
+        """Loaded when first asked for, as encoding alone doesn't need it."""
+        with open(self.path, encoding="utf-8") as f:
+            return PiecePrefixes(json.load(f)["model"])
+
     def runs(self, text: str) -> list[tuple[str, bool]]:
         """The text cut at blanks into runs of western words and of others, which are marked True."""
         if not self.odd.search(text):
@@ -164,7 +182,7 @@ class Vocabulary:
             if (len(plain) == len(word) and unicodedata.is_normalized("NFC", word)
                     and not any(s in word for s in self.special)):
                 for piece, (at, _) in self.splitter.pre_tokenize_str(plain):
-                    yield start + at, self.counts(piece)
+                    yield start + at, self.prefixes.counts(piece)
             else:  # Combining characters and special strings: prefixes differ in more than their end.
                 yield start, [len(self.run_ids(word[:n], True)) for n in range(1, len(word) + 1)]
             start += len(word) + 1
@@ -186,7 +204,7 @@ class RunCounts:
         else:
             pieces = [(m.start(), m[0]) for m in WESTERN_PIECE.finditer(run.lower())]
             self.before = [0, *(np.flatnonzero(words.final[ids]) + 1).tolist()]
-            self.counts = lambda k: words.counts(pieces[k][1])
+            self.counts = lambda k: words.prefixes.counts(pieces[k][1])
         self.starts = [start for start, _ in pieces]
 
     def at(self, end: int) -> int:
