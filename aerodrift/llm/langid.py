@@ -25,7 +25,7 @@ HASHES = 3
 def gram_hashes(text: str, size: int) -> np.ndarray:
     """Hashes of the text's lower-cased letter n-grams, word ends included; empty without letters."""
     plain = NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not plain:
+    if not any(map(str.isalpha, plain)):  # signs such as ½ count as parts of words, but are no letters
         return np.empty(0, np.uint64)
     codes = np.frombuffer(f" {plain} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     size = min(size, len(codes))

@@ -116,7 +116,7 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float =
     columns pass through, except that clashing names are replaced.
     """
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    names = [c for c in docs.columns if c not in made and c != "text"]
+    names = [c for c in docs.columns if c not in (*made, "text", "distance")]
     carried = F.struct(*names).alias("row")
     s = text_statistics(docs.select("text", "lang", "source", carried))
     s = s.select("row", "lang", "source", *made[:5],

@@ -117,6 +117,8 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     few = quality.judge_quality(spark.createDataFrame(clean[:20] + junk[:5], SCHEMA)).where("kept")
     assert {r["doc_id"] for r in few.select("doc_id").collect()} == {r[0] for r in clean[:20]}
     assert quality.judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0
+    clashing = spark.createDataFrame(clean[:20], SCHEMA).withColumn("distance", F.lit("far"))
+    assert dict(quality.judge_quality(clashing).dtypes)["distance"] == "double"
 
 
 def test_junk_short_of_half_a_group_is_rejected(spark):
@@ -143,7 +145,7 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
                                   "text string, lang string")
     model = langid.fit_languages(known)
     asked = spark.createDataFrame([*[(text(k, i), k) for k in words for i in range(30, 40)],
-                                   (None, "und"), ("", "und"), ("12 % 3", "und")], "text string, lang string")
+                                   (None, "und"), ("", "und"), ("12 % 3", "und"), ("½ ² ①", "und")], "text string, lang string")
     rows = asked.select("lang", langid.identify(F.col("text"), model).alias("p")).select("lang", "p.*").collect()
     assert all(r["lang"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in rows)
 
