@@ -3,8 +3,10 @@
 For a horizon [mid + lo, mid + hi] the statistics (count, population std,
 first timestamp) are assembled from two kinds of parts:
 
-* chunks lying wholly inside the horizon contribute their pre-aggregated
-  moments from the chunk table, without touching their samples;
+* chunks lying wholly inside the horizon contribute pre-aggregated moments.
+  They come from a tree of time intervals: a node of level k stores the merged
+  moments of 2^k neighbouring chunks, and a horizon joins the few largest nodes
+  that fill it instead of every chunk;
 * the (at most two) chunks holding the horizon's ends contribute the samples
   that fall inside, found by an equi-join on (asset_id, chunk).
 
@@ -15,7 +17,7 @@ session with more than two chunks of raw samples.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerodrift.functions.timecols import SECONDS_PER_DAY, add_seconds, chunk_of
@@ -24,6 +26,39 @@ from aerodrift.operators.sessions import SessionIndex
 FUTURE = ("future", 4 * SECONDS_PER_DAY, 7 * SECONDS_PER_DAY)
 PAST = ("past", -3 * SECONDS_PER_DAY, 0)
 HKEYS = ["asset_id", "session_id", "horizon"]
+MOMENTS = ["n", "mean", "m2", "min_v", "max_v", "first_ts"]
+
+
+def merge_moments(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key with the moments of all its parts together."""
+    w = Window.partitionBy(*keys)
+    mean = F.sum(F.col("n") * F.col("mean")).over(w) / F.sum("n").over(w)
+    spread = F.col("m2") + F.col("n") * F.pow(F.col("mean") - F.col("_mean"), 2)
+    return (parts.withColumn("_mean", mean).groupBy(*keys)
+            .agg(F.sum("n").alias("n"), F.first("_mean").alias("mean"), F.sum(spread).alias("m2"),
+                 F.min("min_v").alias("min_v"), F.max("max_v").alias("max_v"),
+                 F.min("first_ts").alias("first_ts")))
+
+
+def interval_tree(chunks: DataFrame, levels: int) -> DataFrame:
+    """Moments of every node: level k, node i covers the chunks from i * 2^k up to (i + 1) * 2^k - 1."""
+    nodes = F.array(*[F.struct(F.lit(k).alias("level"), F.shiftright("chunk", k).alias("node")) for k in range(levels)])
+    return merge_moments(chunks.select("asset_id", F.inline(nodes), *MOMENTS), ["asset_id", "level", "node"])
+
+
+def covering_nodes(first: Column, last: Column, levels: int) -> Column:
+    """The nodes that together cover the chunks first..last once: at most two of each level.
+
+    A level adds a node at either end where the next level's nodes would reach
+    beyond the interval.  `levels` must suffice for the interval's length.
+    """
+    found = []
+    for k in range(levels):
+        lo, hi = F.shiftright(first + (2 ** k - 1), k), F.shiftright(last + 1, k)
+        for odd_end, node in ((lo, lo), (hi, hi - 1)):
+            found.append(F.when((lo < hi) & (F.abs(odd_end) % 2 == 1),
+                                F.struct(F.lit(k).alias("level"), node.alias("node"))))
+    return F.array_compact(F.array(*found))
 
 
 def horizon_stats(index: SessionIndex, sessions: DataFrame,
@@ -44,12 +79,11 @@ def horizon_stats(index: SessionIndex, sessions: DataFrame,
     h = (h.withColumn("c_lo", chunk_of(F.col("lo_ts"), width))
          .withColumn("c_hi", chunk_of(F.col("hi_ts"), width)))
 
-    inner_chunks = F.when(F.col("c_hi") - F.col("c_lo") >= 2,
-                          F.sequence(F.col("c_lo") + 1, F.col("c_hi") - 1)).otherwise(
-        F.array().cast("array<bigint>"))
-    inner = (h.select(*HKEYS, F.explode(inner_chunks).alias("chunk"))
-             .join(index.chunks, ["asset_id", "chunk"])
-             .select(*HKEYS, "n", "mean", "m2", "min_v", "max_v", "first_ts"))
+    most_chunks = max(hi - lo for _, lo, hi in horizons) // width + 1
+    levels = int(most_chunks).bit_length()
+    inner = (h.select(*HKEYS, F.inline(covering_nodes(F.col("c_lo") + 1, F.col("c_hi") - 1, levels)))
+             .join(interval_tree(index.chunks, levels), ["asset_id", "level", "node"])
+             .select(*HKEYS, *MOMENTS))
 
     edge = h.select(*HKEYS, "lo_ts", "hi_ts",
                     F.explode(F.array_distinct(F.array("c_lo", "c_hi"))).alias("chunk"))
@@ -63,17 +97,9 @@ def horizon_stats(index: SessionIndex, sessions: DataFrame,
                        F.min("ts").alias("first_ts"))
                   .drop("chunk"))
 
-    parts = inner.unionByName(edge_parts)
-    wk = Window.partitionBy(*HKEYS)
-    total_n = F.sum("n").over(wk)
-    grand_mean = F.sum(F.col("n") * F.col("mean")).over(wk) / total_n
-    parts = parts.withColumn("_dev", F.col("m2") + F.col("n") * F.pow(F.col("mean") - grand_mean, 2))
-    merged = (parts.groupBy(*HKEYS)
-              .agg(F.sum("n").alias("n"), F.sum("_dev").alias("_m2"),
-                   F.min("min_v").alias("_min"), F.max("max_v").alias("_max"),
-                   F.min("first_ts").alias("first_ts")))
-    std = (F.when(F.col("_min") == F.col("_max"), F.lit(0.0))
-           .otherwise(F.sqrt(F.greatest(F.lit(0.0), F.col("_m2") / F.col("n")))))
+    merged = merge_moments(inner.unionByName(edge_parts), HKEYS)
+    std = (F.when(F.col("min_v") == F.col("max_v"), F.lit(0.0))
+           .otherwise(F.sqrt(F.greatest(F.lit(0.0), F.col("m2") / F.col("n")))))
     merged = merged.withColumn("std", std)
     return (h.select(*HKEYS)
             .join(merged.select(*HKEYS, "n", "std", "first_ts"), HKEYS, "left")
