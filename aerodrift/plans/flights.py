@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from aerodrift.operators import blocks as blk
 from aerodrift.operators import shape, spc, spectral
-from aerodrift.plans.sql_parts import (TIMELINE_CTE, blocks_cte, exceedance_select,
+from aerodrift.plans.sql_parts import (CLEAN_FAULTS_CTE, TIMELINE_CTE, blocks_cte, exceedance_select,
                                        indicator_select, limits_cte)
 from aerodrift.session import materialize
 from aerodrift.sources.extracts import asset_timeline as build_timeline
 from aerodrift.sources.extracts import normalise_asset
+from aerodrift.sources.faults import clean_fault_log
 from aerodrift.sources.tables import read_table
 
 FLIGHT = ["asset_id", "flight_id"]
@@ -113,10 +114,10 @@ def flight_block_history(spark: SparkSession, data_dir: str, asset_id: str | Non
     With no flight given, the flight is the latest take-off stamp of the
     aircraft with the most extract rows, found by two small aggregations.
     """
-    blocks = blocks_of(spark, data_dir)
     if asset_id is None or flight_id is None:
         asset_id, flight_id = default_flight(spark, data_dir)
-    return flight_block_history_of(blocks, asset_id, flight_id)
+    extracts = read_table(spark, data_dir, "cruise_extracts").where(F.col("file_name") == flight_id)
+    return flight_block_history_of(blk.block_indicators(build_timeline(extracts, with_ordinal=False)), asset_id, flight_id)
 
 
 def default_flight(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -149,6 +150,33 @@ def exceedance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spc.exceedance_counts(b, spc.control_limits(b))
 
 
+PRE_FAULT_TREND_SQL = f"""WITH {TIMELINE_CTE}, {blocks_cte()}, {limits_cte()}, {CLEAN_FAULTS_CTE},
+counts_ AS ({exceedance_select()}),
+starts_ AS (SELECT asset_id, flight_id, min(ts) AS ts FROM timeline GROUP BY asset_id, flight_id),
+next_ AS (
+  SELECT c.*, s.ts, (SELECT min(f.fault_ts) FROM faults f WHERE f.asset_id = s.asset_id AND f.fault_ts >= s.ts) AS fault_ts
+  FROM counts_ c JOIN starts_ s USING (asset_id, flight_id)
+),
+left_ AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY asset_id, fault_ts ORDER BY ts DESC, flight_id DESC) AS INT) AS flights_left
+  FROM next_ WHERE fault_ts IS NOT NULL
+)
+SELECT flights_left, count(*) AS flights, CAST(sum(blocks) AS BIGINT) AS blocks,
+       CAST(sum(count_1) AS BIGINT) AS breaches_1, CAST(sum(count_2) AS BIGINT) AS breaches_2,
+       CAST(sum(count_3) AS BIGINT) AS breaches_3, sum(count_1) / sum(blocks) AS rate_1,
+       sum(count_2) / sum(blocks) AS rate_2, sum(count_3) / sum(blocks) AS rate_3
+FROM left_ GROUP BY flights_left"""
+
+
+def pre_fault_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether control-limit breaches grow as a logged fault nears, over the whole fleet."""
+    timeline = materialize(timeline_of(spark, data_dir))
+    blocks = materialize(blk.block_indicators(timeline))
+    starts = timeline.groupBy(*FLIGHT).agg(F.min("ts").alias("ts"))
+    return spc.breaches_before_faults(spc.exceedance_counts(blocks, spc.control_limits(blocks)), starts,
+                                      clean_fault_log(read_table(spark, data_dir, "fault_log")))
+
+
 CONTROL_CHART_SERIES_SQL = f"""WITH {TIMELINE_CTE}, {blocks_cte()}, {limits_cte()}
 SELECT b.asset_id,
        row_number() OVER (PARTITION BY b.asset_id ORDER BY b.flight_id, b.block_id) AS point,
