@@ -12,6 +12,7 @@ from aerodrift.sources.tables import read_table
 
 @pytest.mark.parametrize("job", [
     fl.peak_count,
+    fl.amplitude_spectrum,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
     dealt = []
