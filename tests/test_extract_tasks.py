@@ -6,6 +6,7 @@ import pytest
 
 from aerodrift import session
 from aerodrift.plans import flights as fl
+from aerodrift.plans import sessions as se
 from aerodrift.sources import extracts
 from aerodrift.sources.tables import read_table
 
@@ -13,6 +14,7 @@ from aerodrift.sources.tables import read_table
 @pytest.mark.parametrize("job", [
     fl.peak_count,
     fl.amplitude_spectrum,
+    se.approx_asset_percentile,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
     dealt = []
