@@ -14,6 +14,7 @@ from aerodrift.sources.tables import read_table
 @pytest.mark.parametrize("job", [
     fl.peak_count,
     fl.amplitude_spectrum,
+    fl.asset_timeline,
     se.approx_asset_percentile,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
