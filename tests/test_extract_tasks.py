@@ -16,6 +16,7 @@ from aerodrift.sources.tables import read_table
     fl.amplitude_spectrum,
     fl.asset_timeline,
     fl.pre_fault_trend,
+    fl.difference,
     se.approx_asset_percentile,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
