@@ -18,6 +18,7 @@ from aerodrift.sources.tables import read_table
     fl.pre_fault_trend,
     fl.difference,
     fl.dominant_frequency,
+    fl.wavelet_decompose,
     se.approx_asset_percentile,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
