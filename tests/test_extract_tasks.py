@@ -19,6 +19,7 @@ from aerodrift.sources.tables import read_table
     fl.difference,
     fl.dominant_frequency,
     fl.wavelet_decompose,
+    fl.zscore,
     se.approx_asset_percentile,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
