@@ -20,6 +20,7 @@ from aerodrift.sources.tables import read_table
     fl.dominant_frequency,
     fl.wavelet_decompose,
     fl.zscore,
+    fl.value_range,
     se.approx_asset_percentile,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
