@@ -21,6 +21,7 @@ from aerodrift.sources.tables import read_table
     fl.wavelet_decompose,
     fl.zscore,
     fl.value_range,
+    fl.robust_spread,
     se.approx_asset_percentile,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
