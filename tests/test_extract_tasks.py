@@ -23,6 +23,7 @@ from aerodrift.sources.tables import read_table
     fl.value_range,
     fl.robust_spread,
     se.approx_asset_percentile,
+    se.samples_around_fault,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
     dealt = []
