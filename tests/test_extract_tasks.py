@@ -22,6 +22,7 @@ from aerodrift.sources.tables import read_table
     fl.zscore,
     fl.value_range,
     fl.robust_spread,
+    fl.mean_autocorrelation,
     se.approx_asset_percentile,
     se.samples_around_fault,
 ])
