@@ -23,6 +23,7 @@ from aerodrift.sources.tables import read_table
     fl.value_range,
     fl.robust_spread,
     fl.mean_autocorrelation,
+    fl.spectral_energy,
     se.approx_asset_percentile,
     se.samples_around_fault,
 ])
