@@ -24,6 +24,7 @@ from aerodrift.sources.tables import read_table
     fl.robust_spread,
     fl.mean_autocorrelation,
     fl.spectral_energy,
+    fl.time_domain_indicators,
     se.approx_asset_percentile,
     se.samples_around_fault,
 ])
