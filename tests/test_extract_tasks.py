@@ -25,6 +25,7 @@ from aerodrift.sources.tables import read_table
     fl.mean_autocorrelation,
     fl.spectral_energy,
     fl.time_domain_indicators,
+    fl.trend_slope,
     se.approx_asset_percentile,
     se.samples_around_fault,
 ])
