@@ -28,6 +28,7 @@ from aerodrift.sources.tables import read_table
     fl.trend_slope,
     se.approx_asset_percentile,
     se.samples_around_fault,
+    se.fixed_fault_window,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
     dealt = []
