@@ -30,6 +30,7 @@ from aerodrift.sources.tables import read_table
     se.samples_around_fault,
     se.fixed_fault_window,
     se.horizon_stats,
+    se.label_iqr_exceedance,
 ])
 def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
     dealt = []
