@@ -15,10 +15,8 @@ import json
 import os
 import re
 import unicodedata
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import accumulate, groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -29,12 +27,13 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
 #: A worker remembers the counts of this many pieces, of at most so many characters each.
-REMEMBERED_PIECES, REMEMBERED_LENGTH = 1 << 16, 32
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 1 << 18, 32
 #: The letters, digits and white space of western European texts, and how the encoder cuts such texts.
 LETTERS, DIGITS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
 WESTERN_PIECE = re.compile(f"'(?:[stmd]|re|ve|ll)|[{LETTERS}]+|[{DIGITS}]|[^{SPACES}{LETTERS}{DIGITS}]+")
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 CLITIC = re.compile("'(?:[stmd]|re|ve|ll)")
+IS_SPACE = np.array([re.match(f"[{SPACES}]", chr(c)) is not None for c in range(256)])
 #: Closes a piece where the vocabulary marks the end of a word; white space is in no piece.
 END = b"\n"
 
@@ -104,21 +103,23 @@ class PiecePrefixes:
         return self._piece_counts(piece)
 
     def _piece_counts(self, piece: str) -> list[int]:
-        data = piece.encode()
+        data, endings, stand_apart = piece.encode(), self.endings.get, self.stand_apart
         last, inside, counts = [-1], [0], []
         for end in range(1, len(data) + 1):
             token, count, whole = -1, 0, 0
             for start in range(end - 1, -1, -1):
-                found = self.endings.get(data[start:end])
+                found = endings(data[start:end])
                 if found is None:
                     break
                 inner, final = found
-                if inner >= 0 and token < 0 and (start == 0 or self.stand_apart(last[start], inner)):
+                if token < 0 <= inner and (not start or stand_apart(last[start], inner)):
                     token, count = inner, inside[start] + 1
-                if final >= 0 and not whole and (start == 0 or self.stand_apart(last[start], final)):
+                    if whole:
+                        break
+                if not whole and final >= 0 and (not start or stand_apart(last[start], final)):
                     whole = inside[start] + 1
-                if whole and token >= 0:
-                    break
+                    if token >= 0:
+                        break
             last.append(token)
             inside.append(count)
             if end == len(data) or data[end] & 0xC0 != 0x80:
@@ -140,6 +141,7 @@ class Vocabulary:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = special
+        self._remembered_word = lru_cache(REMEMBERED_PIECES)(self._odd_word)
         self.splitter = Split(Regex(PIECE_PATTERN), "removed", invert=True)
         #: Characters and strings that WESTERN_PIECE doesn't cut as the encoder does.
         self.odd = re.compile("|".join(["[^\x00-\xff]", *map(re.escape, special)]))
@@ -147,10 +149,6 @@ class Vocabulary:
         ids = ids_by_bytes(model)
         self.fast = tiktoken.Encoding("words", pat_str=r"[^\n]*\n", mergeable_ranks=ids, special_tokens={})
 
-        #: Which tokens end a piece.
-        self.final = np.zeros(max(*ids.values(), self.tokenizer.get_vocab_size()) + 1, bool)
-        self.final[[i for token, i in ids.items() if token.endswith(END)]] = True
-
     @cached_property
     def prefixes(self) -> PiecePrefixes:
         """Loaded when first asked for, as encoding alone doesn't need it."""
@@ -174,18 +172,42 @@ class Vocabulary:
         """The text's token ids as little-endian unsigned 32-bit numbers."""
         return b"".join(self.run_ids(*run).tobytes() for run in self.runs(text))
 
-    def odd_pieces(self, run: str) -> Iterator[tuple[int, list[int]]]:
-        """Where each piece starts, and the counts at its prefixes."""
-        start = 0
-        for word in run.split(" "):
-            plain = self.tokenizer.normalizer.normalize_str(word)
-            if (len(plain) == len(word) and unicodedata.is_normalized("NFC", word)
-                    and not any(s in word for s in self.special)):
-                for piece, (at, _) in self.splitter.pre_tokenize_str(plain):
-                    yield start + at, self.prefixes.counts(piece)
-            else:  # Combining characters and special strings: prefixes differ in more than their end.
-                yield start, [len(self.run_ids(word[:n], True)) for n in range(1, len(word) + 1)]
-            start += len(word) + 1
+    def _odd_word(self, word: str) -> list[int]:
+        """Token counts of the word's prefixes of 1, 2, ... code points."""
+        plain = self.tokenizer.normalizer.normalize_str(word)
+        if len(plain) != len(word) or not unicodedata.is_normalized("NFC", word) or any(s in word for s in self.special):
+            # Combining characters and special strings: prefixes differ in more than their end.
+            return [len(self.run_ids(word[:n], True)) for n in range(1, len(word) + 1)]
+        counts, before = [], 0
+        for piece, (start, _) in self.splitter.pre_tokenize_str(plain):
+            counts += [before] * (start - len(counts))
+            counts += [before + n for n in self.prefixes.counts(piece)]
+            before = counts[-1]
+        return counts + [before] * (len(word) - len(counts))
+
+    def run_counts(self, run: str, odd: bool) -> np.ndarray:
+        """Token counts of the run's prefixes of 1, 2, ... code points."""
+        if odd:
+            words = [self._remembered_word(w) if len(w) <= REMEMBERED_LENGTH else self._odd_word(w) for w in run.split(" ")]
+            lengths = [len(w) + 1 for w in words]
+            # The blank after a word adds nothing to it; the last word has none.
+            flat = np.fromiter(chain.from_iterable([*w, w[-1] if w else 0] for w in words), np.int64, sum(lengths))
+            return add_earlier(flat, lengths)[:-1]
+        pieces = WESTERN_PIECE.findall(run.lower())
+        lengths = list(map(len, pieces))
+        counts = map(self.prefixes.counts, pieces)
+        flat = np.fromiter(chain.from_iterable(counts), np.int64, sum(lengths))
+        # Every character but white space is in a piece, and white space adds nothing to the prefix before it.
+        inside = ~IS_SPACE[np.frombuffer(run.encode("latin-1"), np.uint8)]
+        return np.append(0, add_earlier(flat, lengths))[np.cumsum(inside)]
+
+
+def add_earlier(counts: np.ndarray, lengths: list[int]) -> np.ndarray:
+    """Counts within consecutive parts of these lengths, each raised by the last counts of all parts before it."""
+    if not lengths:
+        return counts
+    last = counts[np.cumsum(lengths) - 1]
+    return counts + np.repeat(np.cumsum(last) - last, lengths)
 
 
 @lru_cache(maxsize=2)
@@ -193,63 +215,29 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-class RunCounts:
-    """Token counts at the prefixes of one run: stored where pieces start, and worked out within those asked for."""
-
-    def __init__(self, run: str, odd: bool, ids: np.ndarray, words: Vocabulary):
-        if odd:
-            pieces = list(words.odd_pieces(run))
-            self.before = [0, *accumulate(counts[-1] for _, counts in pieces)]
-            self.counts = lambda k: pieces[k][1]
-        else:
-            pieces = [(m.start(), m[0]) for m in WESTERN_PIECE.finditer(run.lower())]
-            self.before = [0, *(np.flatnonzero(words.final[ids]) + 1).tolist()]
-            self.counts = lambda k: words.prefixes.counts(pieces[k][1])
-        self.starts = [start for start, _ in pieces]
-
-    def at(self, end: int) -> int:
-        k = bisect_left(self.starts, end) - 1
-        if k < 0:
-            return 0
-        counts = self.counts(k)
-        return self.before[k] + counts[min(end - self.starts[k], len(counts)) - 1]
-
-    def longest_within(self, budget: int) -> int:
-        # Every piece has a token, so no prefix that ends past this one fits.
-        k = bisect_right(self.before, budget) - 1
-        counts = self.counts(k)
-        return self.starts[k] + next((n for n in range(len(counts), 0, -1) if self.before[k] + counts[n - 1] <= budget), 0)
-
-
 class PrefixCounts:
-    """Token counts at every prefix of one text, which is encoded once."""
+    """Exact token counts at every prefix of one text."""
 
     def __init__(self, text: str, words: Vocabulary):
-        self.length, self.words, self.runs = len(text), words, words.runs(text)
-        self.ids = [words.run_ids(*run) for run in self.runs]
-        self.before = [0, *accumulate(map(len, self.ids))]
-        self.starts = [0, *accumulate(len(run) + 1 for run, _ in self.runs)][:-1]
-        self.run = lru_cache(None)(lambda k: RunCounts(*self.runs[k], self.ids[k], words))
+        parts, before = [[0]], 0
+        for k, run in enumerate(words.runs(text)):
+            if k:  # the blank between two runs
+                parts.append([before])
+            parts.append(words.run_counts(*run) + before)
+            before = parts[-1][-1] if len(parts[-1]) else before
+        self.counts = np.concatenate(parts).astype(np.int64, copy=False)
 
     @property
     def total(self) -> int:
-        return self.before[-1]
-
-    def at(self, end: int) -> int:
-        """Exact token count of text[:end]."""
-        k = bisect_right(self.starts, end) - 1
-        return self.before[k] + self.run(k).at(end - self.starts[k])
+        return int(self.counts[-1])
 
     def longest_within(self, budget: int) -> int:
         """Length in code points of the longest prefix of at most `budget` tokens."""
-        if self.total <= budget:
-            return self.length
-        k = bisect_right(self.before, budget) - 1
-        return self.starts[k] + self.run(k).longest_within(budget - self.before[k])
+        return int(np.flatnonzero(self.counts <= budget)[-1])
 
     def table(self) -> list[int]:
         """The counts at prefixes of 0, 1, ... len(text) code points."""
-        return [self.at(n) for n in range(self.length + 1)]
+        return self.counts.tolist()
 
 
 def token_ids(text: Column, tokenizer: str) -> Column:

@@ -46,6 +46,13 @@ def test_prefix_counts_of_mixed_scripts_and_signs_equal_the_tokenizer(ids):
         assert words.ids(text) == struct.pack(f"<{want[-1]}I", *ids(text))
 
 
+def test_short_texts_are_counted_by_their_prefixes_too(monkeypatch):
+    """A text within the budget gets its count from the prefix counts, not from encoding it whole."""
+    words = tokens.vocabulary(tokens.default_tokenizer())
+    monkeypatch.setattr(words.prefixes, "counts", lambda piece: [7] * len(piece))
+    assert tokens.PrefixCounts("two words", words).total == 14
+
+
 @pytest.mark.parametrize("signs", ["ACGT", "日本語の", "=-_"])
 def test_long_texts_without_spaces_are_counted_at_once(ids, signs):
     text = "".join(random.Random(7).choices(signs, k=100_000))
