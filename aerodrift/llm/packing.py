@@ -95,5 +95,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
                       (F.col("from") + F.col("at") - F.col("start")).alias("start"),
                       (F.least(last + 1, (F.col("sequence_id") + 1) * window) - F.col("at")).alias("length")))
     ids = F.substring(F.col("ids"), (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
-    return pieces.join(tokens, "row").select(
+    # Pieces grow with the corpus: each task hashes its own instead of the driver sending all of them around.
+    return pieces.hint("shuffle_hash").join(tokens, "row").select(
         "doc_id", "source", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -21,10 +21,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """docs without the rows named by rejected (doc_id, text_key)."""
+    """docs without the rows named by rejected (doc_id, text_key).
+
+    These grow with the corpus, so each task hashes its own instead of the
+    driver sending all of them around.
+    """
     named = rejected.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return docs.join(named, same, "left_anti")
+    return docs.join(named.hint("shuffle_hash"), same, "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import random
+import re
 import struct
 import time
 import zipfile
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from aerodrift.llm import html_text, packing, tokens, url_rules, warc
 
 TEXTS = [None, "", " ", "It's Don't ÀÉÎ œuvre <|endoftext|>x 12a3 ΣΑΣ İstanbul\t\x1c a  b\n\nc á 日本語。\r\n(hello), x-y --",
@@ -169,3 +171,18 @@ def test_every_window_keeps_to_the_mixture_with_long_documents(spark):
     filled = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
     for source, share in (("a", 500), ("b", 300), ("c", 200)):
         assert filled[source].between(share - 1, share + 1).all()
+
+
+def outer_join(df):
+    """The kind of the last join in df's physical plan."""
+    return re.search(r"\w+Join", df._jdf.queryExecution().executedPlan().toString())[0]
+
+
+def test_rows_that_grow_with_the_corpus_are_not_sent_through_the_driver(spark):
+    """Neither pieces nor rejected documents are broadcast, even while they are few."""
+    docs = spark.createDataFrame([(k, "a few words", "web") for k in range(20)], "doc_id long, text string, source string")
+    assert outer_join(packing.pack_documents(docs, tokens.default_tokenizer())) == "ShuffledHashJoin"
+    rejected = docs.where("doc_id < 5").select("doc_id", F.xxhash64("text").alias("text_key"))
+    left = corpus_pipeline._without(docs, rejected)
+    assert outer_join(left) == "ShuffledHashJoin"
+    assert sorted(r["doc_id"] for r in left.collect()) == list(range(5, 20))
