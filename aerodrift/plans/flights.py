@@ -16,7 +16,7 @@ from aerodrift.operators import blocks as blk
 from aerodrift.operators import shape, spc, spectral
 from aerodrift.plans.sql_parts import (CLEAN_FAULTS_CTE, TIMELINE_CTE, blocks_cte, exceedance_select,
                                        indicator_select, limits_cte)
-from aerodrift.session import materialize
+from aerodrift.session import materialize, spread
 from aerodrift.sources.extracts import asset_timeline as build_timeline
 from aerodrift.sources.extracts import normalise_asset
 from aerodrift.sources.faults import clean_fault_log
@@ -171,7 +171,7 @@ FROM left_ GROUP BY flights_left"""
 def pre_fault_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether control-limit breaches grow as a logged fault nears, over the whole fleet."""
     timeline = materialize(timeline_of(spark, data_dir))
-    blocks = materialize(blk.block_indicators(timeline))
+    blocks = materialize(blk.block_indicators(spread(timeline, *FLIGHT)))
     starts = timeline.groupBy(*FLIGHT).agg(F.min("ts").alias("ts"))
     return spc.breaches_before_faults(spc.exceedance_counts(blocks, spc.control_limits(blocks)), starts,
                                       clean_fault_log(read_table(spark, data_dir, "fault_log")))

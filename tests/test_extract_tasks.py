@@ -45,3 +45,20 @@ def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
     tasks = -(-read_table(spark, sf0001, "cruise_extracts").count() // 100)
     assert tasks > spark.sparkContext.defaultParallelism
     assert {df.rdd.getNumPartitions() for df in dealt} == {tasks}
+
+
+@pytest.mark.parametrize("plans, job, keys", [
+    (fl, fl.pre_fault_trend, ("asset_id", "flight_id")),
+])
+def test_stored_samples_are_dealt_by_row_count_again(spark, sf0001, monkeypatch, plans, job, keys):
+    dealt = []
+
+    def watched(df, *by):
+        dealt.append((by, df.count(), session.spread(df, *by).rdd.getNumPartitions()))
+        return session.spread(df, *by)
+
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    monkeypatch.setattr(plans, "spread", watched)
+    job(spark, sf0001)
+    [(by, rows, tasks)] = dealt
+    assert by == keys and tasks == -(-rows // 100) > spark.sparkContext.defaultParallelism
