@@ -22,7 +22,7 @@ from aerodrift.operators.horizon import FUTURE, PAST
 from aerodrift.operators.horizon import horizon_stats as build_horizons
 from aerodrift.operators.sessions import SessionIndex, build_sessions, session_summary
 from aerodrift.plans.flights import timeline_of
-from aerodrift.session import materialize
+from aerodrift.session import materialize, spread
 from aerodrift.plans.sql_parts import (ALERTS_CTE, CLEAN_FAULTS_CTE, FUTURE_LABELS_CTE, HORIZONS_CTE,
                                        TIMELINE_CTE, TWO_SIDED_LABELS_CTE, percentile_cte,
                                        sessions_cte)
@@ -195,7 +195,8 @@ def label_iqr_exceedance(spark: SparkSession, data_dir: str, history: int = 30)
     job = SessionJob(spark, data_dir)
     from aerodrift.operators import shape
     from aerodrift.operators.sessions import kept_samples
-    iqr = shape.robust_spread(kept_samples(job.index), SESSION_KEYS).select(*SESSION_KEYS, "iqr")
+    samples = spread(materialize(kept_samples(job.index).select(*SESSION_KEYS, "value")), *SESSION_KEYS)
+    iqr = shape.robust_spread(samples, SESSION_KEYS).select(*SESSION_KEYS, "iqr")
     return lab.label_iqr_exceedance(iqr, history)
 
 

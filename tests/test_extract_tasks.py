@@ -49,6 +49,7 @@ def test_samples_are_dealt_by_row_count(spark, sf0001, monkeypatch, job):
 
 @pytest.mark.parametrize("plans, job, keys", [
     (fl, fl.pre_fault_trend, ("asset_id", "flight_id")),
+    (se, se.label_iqr_exceedance, ("asset_id", "session_id")),
 ])
 def test_stored_samples_are_dealt_by_row_count_again(spark, sf0001, monkeypatch, plans, job, keys):
     dealt = []
