robust_spread: read each group's rows once, without joins

Symptom: The job repaired and sorted every sample three times: for the quartiles, again to join the median back, and again for the deviation from it.
Evidence: Over ten times the sf0.1 tables the main stage read 134 MB of shuffled samples in three copies, and took 95 of the job's CPU seconds.
Fix: The quartiles come from a window over the group, whose rows then give the median deviation in the same pass.
Effect: at 1 GB of input CPU 1993 -> 887 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 478 -> 126 MB; at 6 GB of input CPU 8803 -> 4070 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1681 -> 883 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 478 -> 126 MB.

@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 
 def robust_spread(df: DataFrame, keys: list[str], value_col: str = "value") -> DataFrame:
-    """iqr = q75 - q25 and mad = median |x - median|, linear interpolation."""
+    """iqr = q75 - q25 and mad = median |x - median|, linear interpolation.
+
+    The quartiles come from a window over the group, so its rows are read once
+    and joined to nothing.  Groups with a NULL key are left out.
+    """
     x = F.col(value_col)
-    q = df.groupBy(*keys).agg(F.percentile(x, [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(*keys, (F.col("_q")[2] - F.col("_q")[0]).alias("iqr"), F.col("_q")[1].alias("_med"))
-    mad = (df.join(q.select(*keys, "_med"), keys)
-           .groupBy(*keys).agg(F.percentile(F.abs(x - F.col("_med")), 0.5).alias("mad")))
-    return q.join(mad, keys).select(*keys, "iqr", "mad")
+    q = F.percentile(x, [0.25, 0.5, 0.75]).over(Window.partitionBy(*keys))
+    for key in keys:
+        df = df.where(F.col(key).isNotNull())
+    return (df.select(*keys, x.alias("_x"), q.alias("_q"))
+            .select(*keys, "_x", (F.col("_q")[2] - F.col("_q")[0]).alias("_iqr"), F.col("_q")[1].alias("_med"))
+            .groupBy(*keys).agg(F.first("_iqr").alias("iqr"),
+                                F.percentile(F.abs(F.col("_x") - F.col("_med")), 0.5).alias("mad")))
 
 
 def mean_autocorrelation(df: DataFrame, keys: list[str], value_col: str = "value") -> DataFrame:

@@ -56,6 +56,16 @@ def test_blocks_by_position(spark):
     assert [(r["start_row"], r["end_row"]) for r in b] == [(0, 500), (500, 1000), (1000, 1201)]
 
 
+def test_robust_spread_reads_its_rows_once(spark):
+    rows = [("A", "f1", v) for v in X] + [("A", "f1", None), ("A", "f2", None), ("A", "f3", 4), (None, "f1", 1), ("A", None, 1)]
+    s = spark.createDataFrame([(a, f, None if v is None else float(v)) for a, f, v in rows],
+                              "asset_id string, flight_id string, value double")
+    got = shape.robust_spread(s, ["asset_id", "flight_id"])
+    assert sorted(tuple(r) for r in got.collect()) == [("A", "f1", 2.5, 1.5), ("A", "f2", None, None), ("A", "f3", 0.0, 0.0)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1 and "Join" not in plan
+
+
 def test_shape_goldens(spark):
     s = series(spark, X)
     keys = ["asset_id", "flight_id"]
