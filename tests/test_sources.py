@@ -166,3 +166,24 @@ def test_recorder_folder_keeps_bytes_and_positions(spark, tmp_path):
     got = sorted((names[r["file_id"]][1], r["line_no"], bytes(r["line"])) for r in lines.collect())
     assert got == [("a b.csv", 1, "\u98de\u673a,1\r".encode("gbk")), ("a b.csv", 2, b""), ("a b.csv", 3, b""),
                    ("a b.csv", 4, b"x"), ("empty.csv", 1, b"a"), ("empty.csv", 2, b"")]
+
+
+def test_a_converted_folder_finds_its_rejects_in_few_lines(spark, tmp_path, monkeypatch):
+    """The stored lines are read for headers and samples only; the recordings are made up for this test."""
+    from aerodrift.functions.channels import CHANNELS
+    from aerodrift.plans import recorder
+    header = ",".join(["Time", *CHANNELS])
+    rows = [f"10:00:{k:02d}," + ",".join(["6" if c == "phase" else str(k) for c in CHANNELS.values()]) for k in range(20)]
+    for name, text in {"B_7_F1_1_20240101_100000.csv": "x\n" * 7 + "\n".join([header, "units", *rows]),
+                       "B_7_F2_1_20240102_100000.csv": "x\n" * 7 + header, "notes.csv": "x"}.items():
+        (tmp_path / "in" / "B-1").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / "B-1" / name).write_text(text)
+    stored, reports = [], []
+    store, report = recorder.materialize, recorder.RecorderJob.quarantine_report
+    monkeypatch.setattr(recorder, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    monkeypatch.setattr(recorder.RecorderJob, "quarantine_report", lambda job: reports.append(report(job)) or reports[-1])
+    channels = spark.createDataFrame([(h, k) for k, h in enumerate(CHANNELS)], "header string, position int")
+    got = recorder.convert_recorder_folder(str(tmp_path / "in"), channels, str(tmp_path / "out"))
+    assert got.count() == 20
+    assert {r["reason"] for r in reports[0].collect()} == {"no_samples", "bad_name"}
+    assert not set(reports[0].inputFiles()) & set(stored[0].inputFiles())
